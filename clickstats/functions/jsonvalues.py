@@ -52,40 +52,48 @@ def text_of(value: Column) -> Column:
     return F.when(json_kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def integer_parts(value: Column) -> dict[str, Column]:
-    """Integer reading of a JSON counter or id.
+def integer_digits(value: Column, kind: Column) -> Column:
+    """The sign and digits of a JSON string holding an integer ('' when it holds none)."""
+    return F.when(kind == "STRING", F.regexp_extract(F.try_variant_get(value, "$", "string"), INTEGER_TEXT, 1))
 
-    A JSON integer converts as is, a fraction is truncated toward zero, true and
-    false are 1 and 0, and a string converts when it is an optional sign and
-    ASCII digits after trimming white space. Returns:
 
-    * ``kind``: the JSON kind of the value;
+def integer_reading(value: Column, kind: Column, digits: Column) -> Column:
+    """Integer reading of a JSON counter or id, from its kind and integer_digits.
+
+    A JSON integer converts as is, a fraction is truncated toward zero, true
+    and false are 1 and 0, and a string converts when it is an optional sign
+    and ASCII digits after trimming white space. The struct holds:
+
     * ``readable``: the value is a number, a boolean or an integer text;
     * ``long``: the value as a 64-bit integer, NULL if unreadable or out of range;
-    * ``exact``: the truncated value as decimal(38,0) for wide comparisons;
+    * ``exact``: the truncated value as decimal(38,0), for wide comparisons;
     * ``approx``: the truncated value as a double, for values beyond 38 digits.
+
+    ``kind`` and ``digits`` should be columns computed once beforehand, so
+    the conversions below do not parse the value again.
     """
-    kind = json_kind(value)
     numeric = is_number_kind(kind) | (kind == "BOOLEAN")
-    raw_text = F.try_variant_get(value, "$", "string")
-    is_text = (kind == "STRING") & raw_text.rlike(INTEGER_TEXT)
-    digits = F.regexp_extract(raw_text, INTEGER_TEXT, 1)
+    is_text = F.coalesce(digits != "", F.lit(False))
     as_decimal = F.try_variant_get(value, "$", "decimal(38,6)")
-    truncated = F.when(as_decimal >= 0, F.floor(as_decimal)).otherwise(F.ceil(as_decimal))
     as_double = F.try_variant_get(value, "$", "double")
-    return {
-        "kind": kind,
-        "readable": numeric | is_text,
-        "long": F.when(numeric, F.try_variant_get(value, "$", "bigint")).when(is_text, digits.try_cast("bigint")),
-        "exact": F.when(numeric, truncated.try_cast("decimal(38,0)")).when(
-            is_text, digits.try_cast("decimal(38,0)")
-        ),
-        "approx": F.when(numeric, F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double))).when(
-            is_text, digits.try_cast("double")
-        ),
-    }
+    return F.struct(
+        (numeric | is_text).alias("readable"),
+        F.when(numeric, F.try_variant_get(value, "$", "bigint"))
+        .when(is_text, digits.try_cast("bigint"))
+        .alias("long"),
+        F.when(numeric, F.when(as_decimal >= 0, F.floor(as_decimal)).otherwise(F.ceil(as_decimal)).try_cast("decimal(38,0)"))
+        .when(is_text, digits.try_cast("decimal(38,0)"))
+        .alias("exact"),
+        F.when(numeric, F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double)))
+        .when(is_text, digits.try_cast("double"))
+        .alias("approx"),
+    )
 
 
 def to_long(value: Column) -> Column:
-    """A JSON counter or id as a 64-bit integer (see integer_parts), else NULL."""
-    return integer_parts(value)["long"]
+    """A JSON counter or id as a 64-bit integer (see integer_reading), else NULL.
+
+    For use on one value at a time; it evaluates the value's kind twice.
+    """
+    kind = json_kind(value)
+    return integer_reading(value, kind, integer_digits(value, kind))["long"]

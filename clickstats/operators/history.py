@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstats.functions.ctr import experiment_ctr, snapshot_ctr
-from clickstats.functions.jsonvalues import integer_parts, member
+from clickstats.functions.jsonvalues import member, to_long
 from clickstats.operators.experiments import distinct_variants
 from clickstats.operators.state import write_order
 
@@ -174,9 +174,9 @@ def test_lift(results: DataFrame) -> DataFrame:
     typed = F.transform(
         F.try_variant_get(payload, "$.variants", "array<variant>"),
         lambda v: F.struct(
-            integer_parts(member(v, "$.id"))["long"].alias("id"),
-            integer_parts(member(v, "$.views"))["long"].alias("views"),
-            integer_parts(member(v, "$.clicks"))["long"].alias("clicks"),
+            to_long(member(v, "$.id")).alias("id"),
+            to_long(member(v, "$.views")).alias("views"),
+            to_long(member(v, "$.clicks")).alias("clicks"),
         ),
     )
     ctrs = F.transform(

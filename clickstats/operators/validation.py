@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstats.functions.jsonvalues import (
-    integer_parts,
+    integer_digits,
+    integer_reading,
     is_number_kind,
     json_kind,
     member,
     parse_strict_json,
-    text_of,
 )
-from clickstats.functions.timeparse import MESSAGE_TIME, parse_message_time
+from clickstats.functions.timeparse import parse_message_time
 
 # Declared shape of a delivery envelope: an object whose Records list holds
 # records of any JSON kind.
@@ -62,18 +62,80 @@ def explode_records(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, selected after all columns are computed.
+
+    A plain filter on a verdict column would be pushed below the projections
+    that compute it, inlining the whole validation into the predicate and
+    evaluating it twice. Turning each kept row into a one-element array and
+    unnesting it keeps the predicate above the projections.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))
+
+
 def _unstorable(kind: Column) -> Column:
     return kind.isin("VOID", "ARRAY", "OBJECT")
 
 
-def _variant_check(v: Column, pos: Column) -> Column:
+def _scalar_kind(kind: Column) -> Column:
+    return (kind == "VOID") | (kind == "BOOLEAN") | is_number_kind(kind)
+
+
+# Per-variant checks run as staged transforms: each stage stores what it
+# computed in the element's struct, so later rules read fields instead of
+# re-evaluating variant lookups inside the (interpreted) lambda.
+
+
+def _variant_members(v: Column, pos: Column) -> Column:
+    return F.struct(
+        pos.cast("int").alias("pos"),
+        json_kind(v).alias("kind"),
+        member(v, "$.id").alias("id_v"),
+        member(v, "$.views").alias("views_v"),
+        member(v, "$.clicks").alias("clicks_v"),
+    )
+
+
+def _variant_kinds(m: Column) -> Column:
+    return F.struct(
+        m["pos"].alias("pos"),
+        m["kind"].alias("kind"),
+        m["id_v"].alias("id_v"),
+        m["views_v"].alias("views_v"),
+        m["clicks_v"].alias("clicks_v"),
+        json_kind(m["id_v"]).alias("id_kind"),
+        json_kind(m["views_v"]).alias("views_kind"),
+        json_kind(m["clicks_v"]).alias("clicks_kind"),
+    )
+
+
+def _variant_digits(k: Column) -> Column:
+    return F.struct(
+        *[k[f] for f in ("pos", "kind", "id_v", "views_v", "clicks_v", "id_kind", "views_kind", "clicks_kind")],
+        integer_digits(k["id_v"], k["id_kind"]).alias("id_digits"),
+        integer_digits(k["views_v"], k["views_kind"]).alias("views_digits"),
+        integer_digits(k["clicks_v"], k["clicks_kind"]).alias("clicks_digits"),
+    )
+
+
+def _variant_numbers(d: Column) -> Column:
+    return F.struct(
+        d["pos"].alias("pos"),
+        d["kind"].alias("kind"),
+        d["id_v"].isNotNull().alias("has_id"),
+        (d["views_v"].isNotNull() & d["clicks_v"].isNotNull()).alias("has_counters"),
+        d["views_kind"].alias("views_kind"),
+        d["clicks_kind"].alias("clicks_kind"),
+        integer_reading(d["id_v"], d["id_kind"], d["id_digits"]).alias("id"),
+        integer_reading(d["views_v"], d["views_kind"], d["views_digits"]).alias("views"),
+        integer_reading(d["clicks_v"], d["clicks_kind"], d["clicks_digits"]).alias("clicks"),
+    )
+
+
+def _variant_verdict(n: Column) -> Column:
     """Rules for one variant, all of them before the next variant's."""
-    kind = json_kind(v)
-    views_v = member(v, "$.views")
-    clicks_v = member(v, "$.clicks")
-    ident = integer_parts(member(v, "$.id"))
-    views = integer_parts(views_v)
-    clicks = integer_parts(clicks_v)
+    views, clicks = n["views"], n["clicks"]
     negative = F.coalesce(views["exact"] < 0, views["approx"] < 0) | F.coalesce(
         clicks["exact"] < 0, clicks["approx"] < 0
     )
@@ -81,121 +143,174 @@ def _variant_check(v: Column, pos: Column) -> Column:
         views["exact"].isNotNull() & clicks["exact"].isNotNull(), clicks["exact"] > views["exact"]
     ).otherwise(clicks["approx"] > views["approx"])
     error = (
-        F.when((kind == "VOID") | (kind == "BOOLEAN") | is_number_kind(kind), F.lit("wrong_type"))
-        .when(member(v, "$.id").isNull(), F.lit("missing_variant_id"))
-        .when(views_v.isNull() | clicks_v.isNull(), F.lit("missing_counter"))
-        .when(_unstorable(views["kind"]), F.lit("wrong_type"))
+        F.when(_scalar_kind(n["kind"]), F.lit("wrong_type"))
+        .when(~n["has_id"], F.lit("missing_variant_id"))
+        .when(~n["has_counters"], F.lit("missing_counter"))
+        .when(_unstorable(n["views_kind"]), F.lit("wrong_type"))
         .when(~views["readable"], F.lit("bad_counter"))
-        .when(_unstorable(clicks["kind"]), F.lit("wrong_type"))
+        .when(_unstorable(n["clicks_kind"]), F.lit("wrong_type"))
         .when(~clicks["readable"], F.lit("bad_counter"))
         .when(negative, F.lit("negative_counter"))
         .when(exceeds, F.lit("clicks_exceed_views"))
     )
     return F.struct(
         error.alias("error"),
-        pos.cast("int").alias("pos"),
-        ident["long"].alias("id"),
+        n["pos"].alias("pos"),
+        n["id"]["long"].alias("id"),
         views["long"].alias("views"),
         clicks["long"].alias("clicks"),
     )
 
 
+def variant_checks(variant_list: Column) -> Column:
+    """struct(error, pos, id, views, clicks) per variant entry, in list order."""
+    staged = F.transform(variant_list, _variant_members)
+    for stage in (_variant_kinds, _variant_digits, _variant_numbers, _variant_verdict):
+        staged = F.transform(staged, stage)
+    return staged
+
+
 def assess_records(deliveries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every record with the outcome of every stage.
 
-    Columns: batch_id, record_pos, arrival_seq, received_at, record_v, body,
-    extract_error, payload, decode_error, shape_error, checks, variant_error,
-    error_index, storage_error, error, accepted, test_id, test_id_text,
-    content_id, content_id_present, variants, msg_timestamp, raw_payload.
+    Each step is its own projection that names what it computed, and later
+    steps read those columns, so a variant lookup or JSON parse runs once per
+    record. Columns: batch_id, record_pos, arrival_seq, received_at, the
+    ``keep`` columns, record_v, body, extract_error, payload, decode_error,
+    shape_error, checks, variant_error, error_index, storage_error, error,
+    accepted, test_id, test_id_text, content_id, content_id_present,
+    variants, msg_timestamp, raw_payload.
     """
+    base = ["batch_id", "record_pos", "arrival_seq", "received_at", *keep]
     df = _records(deliveries, keep)
 
     # Stage 1: the notification body at Sns.Message.
-    message = member(F.col("record_v"), "$.Sns.Message")
-    df = df.withColumn(
-        "extract_error",
+    df = df.select(
+        *base,
+        "record_v",
+        json_kind(F.col("record_v")).alias("record_kind"),
+        json_kind(member(F.col("record_v"), "$.Sns")).alias("sns_kind"),
+        member(F.col("record_v"), "$.Sns.Message").alias("message_v"),
+    )
+    df = df.select(
+        *base,
+        "record_v",
+        "message_v",
         F.when(
-            (json_kind(F.col("record_v")) != "OBJECT")
-            | F.coalesce(json_kind(member(F.col("record_v"), "$.Sns")) != "OBJECT", F.lit(True))
-            | message.isNull(),
+            (F.col("record_kind") != "OBJECT")
+            | F.coalesce(F.col("sns_kind") != "OBJECT", F.lit(True))
+            | F.col("message_v").isNull(),
             F.lit("malformed_record"),
-        ).when(json_kind(message) != "STRING", F.lit("wrong_type")),
-    ).withColumn("body", F.when(F.col("extract_error").isNull(), F.try_variant_get(message, "$", "string")))
+        )
+        .when(json_kind(F.col("message_v")) != "STRING", F.lit("wrong_type"))
+        .alias("extract_error"),
+    )
+    df = df.select(
+        *base,
+        "record_v",
+        "extract_error",
+        F.when(F.col("extract_error").isNull(), F.try_variant_get(F.col("message_v"), "$", "string")).alias("body"),
+    )
 
     # Stage 2: the body must be exactly one strict JSON value.
-    df = df.withColumn("payload", parse_strict_json(F.col("body"))).withColumn(
-        "decode_error",
-        F.when(F.col("body").isNotNull() & F.col("payload").isNull(), F.lit("invalid_json")),
+    df = df.select(*base, "record_v", "extract_error", "body", parse_strict_json(F.col("body")).alias("payload"))
+    df = df.select(
+        "*",
+        F.when(F.col("body").isNotNull() & F.col("payload").isNull(), F.lit("invalid_json")).alias("decode_error"),
+        json_kind(F.col("payload")).alias("payload_kind"),
+        member(F.col("payload"), "$.test_id").alias("test_id_v"),
+        member(F.col("payload"), "$.content_id").alias("content_v"),
+        member(F.col("payload"), "$.msg_timestamp").alias("time_v"),
+        member(F.col("payload"), "$.variants").isNotNull().alias("has_variants"),
+        F.try_variant_get(F.col("payload"), "$.variants", "array<variant>").alias("variant_list"),
     )
 
     # Stage 3: the payload's shape. Only key presence counts.
-    payload = F.col("payload")
-    variant_list = F.try_variant_get(payload, "$.variants", "array<variant>")
-    payload_kind = json_kind(payload)
-    df = df.withColumn(
-        "shape_error",
-        F.when(payload.isNull(), F.lit(None).cast("string"))
-        .when((payload_kind == "VOID") | (payload_kind == "BOOLEAN") | is_number_kind(payload_kind), F.lit("wrong_type"))
-        .when(member(payload, "$.test_id").isNull(), F.lit("missing_test_id"))
-        .when(member(payload, "$.variants").isNull(), F.lit("missing_variants"))
-        .when(F.coalesce(F.size(variant_list) < 2, F.lit(True)), F.lit("too_few_variants")),
+    df = df.select(
+        "*",
+        F.when(F.col("payload").isNull(), F.lit(None).cast("string"))
+        .when(_scalar_kind(F.col("payload_kind")), F.lit("wrong_type"))
+        .when(F.col("test_id_v").isNull(), F.lit("missing_test_id"))
+        .when(~F.col("has_variants"), F.lit("missing_variants"))
+        .when(F.coalesce(F.size("variant_list") < 2, F.lit(True)), F.lit("too_few_variants"))
+        .alias("shape_error"),
+        json_kind(F.col("test_id_v")).alias("test_id_kind"),
+        json_kind(F.col("content_v")).alias("content_kind"),
+        json_kind(F.col("time_v")).alias("time_kind"),
     )
 
     # Stage 4: each variant in list order; the first failure counts.
-    shape_ok = payload.isNotNull() & F.col("shape_error").isNull()
-    df = df.withColumn("checks", F.when(shape_ok, F.transform(variant_list, _variant_check)))
-    first_bad = F.get(F.filter("checks", lambda c: c["error"].isNotNull()), 0)
-    df = df.withColumn("variant_error", first_bad["error"]).withColumn("error_index", first_bad["pos"])
+    shape_ok = F.col("payload").isNotNull() & F.col("shape_error").isNull()
+    df = df.select("*", F.when(shape_ok, variant_checks(F.col("variant_list"))).alias("checks"))
+    df = df.select(
+        "*", F.get(F.filter("checks", lambda c: c["error"].isNotNull()), 0).alias("first_bad")
+    ).select(
+        "*",
+        F.col("first_bad.error").alias("variant_error"),
+        F.col("first_bad.pos").alias("error_index"),
+        F.when(F.col("test_id_kind") == "STRING", F.try_variant_get(F.col("test_id_v"), "$", "string")).alias(
+            "test_id_text"
+        ),
+        F.when(~_unstorable(F.col("test_id_kind")), F.try_variant_get(F.col("test_id_v"), "$", "string")).alias(
+            "stored_test_id"
+        ),
+        F.col("content_v").isNotNull().alias("content_id_present"),
+        F.when(~_unstorable(F.col("content_kind")), F.try_variant_get(F.col("content_v"), "$", "string")).alias(
+            "content_id"
+        ),
+        F.when(F.col("time_kind") == "STRING", F.try_variant_get(F.col("time_v"), "$", "string")).alias("time_text"),
+    )
 
     # Stage 5: rules the stored rows impose.
-    test_id_v = member(payload, "$.test_id")
-    content_v = member(payload, "$.content_id")
-    time_v = member(payload, "$.msg_timestamp")
-    time_text = text_of(time_v)
-    df = (
-        df.withColumn("test_id_text", text_of(test_id_v))
-        .withColumn(
-            "stored_test_id",
-            F.when(~_unstorable(json_kind(test_id_v)), F.try_variant_get(test_id_v, "$", "string")),
-        )
-        .withColumn("content_id_present", content_v.isNotNull())
-        .withColumn(
-            "content_id",
-            F.when(~_unstorable(json_kind(content_v)), F.try_variant_get(content_v, "$", "string")),
-        )
-        .withColumn("msg_timestamp", parse_message_time(time_text))
-    )
+    df = df.select("*", parse_message_time(F.col("time_text")).alias("msg_timestamp"))
     time_ok = (
-        time_v.isNull()
-        | (json_kind(time_v) == "VOID")
-        | (time_text.rlike(MESSAGE_TIME) & F.col("msg_timestamp").isNotNull())
+        F.col("time_v").isNull() | (F.col("time_kind") == "VOID") | F.col("msg_timestamp").isNotNull()
     )
     counters_ok = F.forall(
         "checks", lambda c: c["id"].isNotNull() & c["views"].isNotNull() & c["clicks"].isNotNull()
     )
-    df = df.withColumn(
-        "storage_error",
+    df = df.select(
+        "*",
         F.when(
             F.col("stored_test_id").isNull()
             | (F.col("content_id_present") & F.col("content_id").isNull())
             | ~counters_ok
             | ~time_ok,
             F.lit("constraint_violation"),
-        ),
+        ).alias("storage_error"),
     )
-    df = df.withColumn(
+    df = df.select(
+        "*",
+        F.coalesce("extract_error", "decode_error", "shape_error", "variant_error", "storage_error").alias("error"),
+    ).select("*", F.col("error").isNull().alias("accepted"))
+    return df.select(
+        *base,
+        "record_v",
+        "body",
+        "extract_error",
+        "payload",
+        "decode_error",
+        "shape_error",
+        "checks",
+        "variant_error",
+        "error_index",
+        "storage_error",
         "error",
-        F.coalesce("extract_error", "decode_error", "shape_error", "variant_error", "storage_error"),
-    ).withColumn("accepted", F.col("error").isNull())
-    return df.withColumn(
-        "test_id", F.when(F.col("accepted"), F.col("stored_test_id"))
-    ).withColumn(
-        "variants",
+        "accepted",
+        F.when(F.col("accepted"), F.col("stored_test_id")).alias("test_id"),
+        "test_id_text",
+        "content_id",
+        "content_id_present",
         F.when(
             F.col("accepted"),
-            F.transform("checks", lambda c: F.struct(c["id"].alias("id"), c["views"].alias("views"), c["clicks"].alias("clicks"))),
-        ),
-    ).withColumn("raw_payload", F.when(F.col("accepted"), F.to_json(payload)))
+            F.transform(
+                "checks",
+                lambda c: F.struct(c["id"].alias("id"), c["views"].alias("views"), c["clicks"].alias("clicks")),
+            ),
+        ).alias("variants"),
+        "msg_timestamp",
+        F.when(F.col("accepted"), F.to_json("payload")).alias("raw_payload"),
+    )
 
 
 def extract_message(deliveries: DataFrame) -> DataFrame:
@@ -208,8 +323,7 @@ def extract_message(deliveries: DataFrame) -> DataFrame:
 def decode_payload(deliveries: DataFrame) -> DataFrame:
     """Strict JSON decoding of each body that was found."""
     return (
-        assess_records(deliveries)
-        .filter(F.col("extract_error").isNull())
+        keep_rows(assess_records(deliveries), F.col("extract_error").isNull())
         .select(
             "batch_id",
             "record_pos",
@@ -221,16 +335,14 @@ def decode_payload(deliveries: DataFrame) -> DataFrame:
 
 def check_payload_shape(deliveries: DataFrame) -> DataFrame:
     """Shape errors of each decoded payload: test id present, at least two variants."""
-    return (
-        assess_records(deliveries)
-        .filter(F.col("extract_error").isNull() & F.col("decode_error").isNull())
-        .select("batch_id", "record_pos", F.col("shape_error").alias("error"))
-    )
+    return keep_rows(
+        assess_records(deliveries), F.col("extract_error").isNull() & F.col("decode_error").isNull()
+    ).select("batch_id", "record_pos", F.col("shape_error").alias("error"))
 
 
 def _shape_ok(df: DataFrame) -> DataFrame:
-    return df.filter(
-        F.col("extract_error").isNull() & F.col("decode_error").isNull() & F.col("shape_error").isNull()
+    return keep_rows(
+        df, F.col("extract_error").isNull() & F.col("decode_error").isNull() & F.col("shape_error").isNull()
     )
 
 
@@ -269,11 +381,8 @@ VALIDATED_COLUMNS = [
 
 def accepted_records(deliveries: DataFrame) -> DataFrame:
     """Accepted records in typed form, plus the delivery's received_at."""
-    return (
-        assess_records(deliveries)
-        .filter(F.col("accepted"))
-        .select(*VALIDATED_COLUMNS, "received_at", "content_id_present")
-    )
+    assessed = assess_records(deliveries).select(*VALIDATED_COLUMNS, "received_at", "content_id_present", "accepted")
+    return keep_rows(assessed, F.col("accepted")).drop("accepted")
 
 
 def validate_messages(deliveries: DataFrame) -> DataFrame:
@@ -283,15 +392,13 @@ def validate_messages(deliveries: DataFrame) -> DataFrame:
 
 def rejected_messages(deliveries: DataFrame) -> DataFrame:
     """Quarantine rows: every record not accepted, with its first error code."""
-    return (
-        assess_records(deliveries)
-        .filter(~F.col("accepted"))
-        .select(
-            "batch_id",
-            "record_pos",
-            "arrival_seq",
-            "error",
-            F.col("test_id_text").alias("test_id"),
-            "body",
-        )
+    assessed = assess_records(deliveries).select(
+        "batch_id",
+        "record_pos",
+        "arrival_seq",
+        "error",
+        F.col("test_id_text").alias("test_id"),
+        "body",
+        "accepted",
     )
+    return keep_rows(assessed, ~F.col("accepted")).drop("accepted")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickstats.operators import outcomes, state
 from clickstats.operators.experiments import WINNER_THRESHOLD, winner_of
-from clickstats.operators.validation import assess_records
+from clickstats.operators.validation import assess_records, keep_rows
 from clickstats.sources import state_store
 
 # Columns of the evaluated-record log: enough for every downstream output.
@@ -52,11 +52,12 @@ def evaluate_records(
 
 
 def accepted_from_log(log: DataFrame) -> DataFrame:
-    return log.filter(F.col("accepted"))
+    """Accepted rows of a log, whether stored or still being computed (see keep_rows)."""
+    return keep_rows(log, F.col("accepted"))
 
 
 def rejected_from_log(log: DataFrame) -> DataFrame:
-    return log.filter(~F.col("accepted")).select(
+    return keep_rows(log, ~F.col("accepted")).select(
         "batch_id", "record_pos", "arrival_seq", "error", F.col("test_id_text").alias("test_id"), "body"
     )
 
