@@ -32,17 +32,28 @@ def _zone(text: Column) -> Column:
     return F.when((text == "") | (text == "Z"), F.lit("+00:00")).otherwise(text)
 
 
+def _zone_length(rest: Column) -> Column:
+    """Characters of a trailing 'Z' or '+HH:MM' / '-HH:MM' in an already validated text."""
+    signed = (F.length(rest) >= 6) & F.substring(rest, -6, 1).isin("+", "-")
+    return F.when(rest.endswith("Z"), 1).when(signed, 6).otherwise(0)
+
+
 def parse_event_time(text: Column) -> Column:
-    """UTC timestamp of an event time text in an accepted form, else NULL."""
-    date = F.regexp_extract(text, EVENT_TIME, 1)
-    hour_minute = F.regexp_extract(text, EVENT_TIME, 2)
-    full_time = F.regexp_extract(text, EVENT_TIME, 3)
-    clock = (
-        F.when(full_time != "", full_time)
-        .when(hour_minute != "", F.concat(F.ltrim(hour_minute), F.lit(":00")))
-        .otherwise(F.lit("00:00:00"))
+    """UTC timestamp of an event time text in an accepted form, else NULL.
+
+    One regular-expression match validates the form; the canonical text is
+    then cut out with plain string functions, which cost far less per row.
+    """
+    rest = F.substring(text, 11, 64)
+    zone_length = _zone_length(rest)
+    clock = F.substring(rest, 2, F.length(rest) - 1 - zone_length)
+    full_clock = (
+        F.when(F.length(clock) == 0, F.lit("00:00:00"))
+        .when(F.length(clock) == 5, F.concat(clock, F.lit(":00")))
+        .otherwise(clock)
     )
-    canonical = F.concat(date, F.lit("T"), clock, _zone(F.regexp_extract(text, EVENT_TIME, 4)))
+    zone = F.when(zone_length == 6, F.substring(rest, -6, 6)).otherwise(F.lit("+00:00"))
+    canonical = F.concat(F.substring(text, 1, 10), F.lit("T"), full_clock, zone)
     return F.when(text.rlike(EVENT_TIME), canonical.try_cast("timestamp"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstats.functions.ctr import percent_gap, report_ctr
+from clickstats.operators.rows import keep_rows
 from clickstats.functions.timeparse import (
     event_text_may_fall_in_year,
     in_utc_year,
@@ -34,11 +35,12 @@ EVENT_COLUMNS = ["user_id", "teaser_id", "event_type", "event_time", "device_typ
 
 def filter_year(events: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Event rows of one UTC calendar year, with the parsed time as event_ts."""
-    return (
-        events.filter(event_text_may_fall_in_year(F.col("event_time"), year))
-        .withColumn("event_ts", parse_event_time(F.col("event_time")))
-        .filter(in_utc_year(F.col("event_ts"), year))
+    candidates = events.filter(event_text_may_fall_in_year(F.col("event_time"), year)).withColumn(
+        "event_ts", parse_event_time(F.col("event_time"))
     )
+    # The cheap text range reaches the scan; the parsed time is computed once
+    # and tested above the projection that computes it.
+    return keep_rows(candidates, in_utc_year(F.col("event_ts"), year))
 
 
 def _clicks() -> Column:
@@ -77,11 +79,13 @@ def teaser_ctr(events: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
 
 def yearly_teaser_ctr(events: DataFrame) -> DataFrame:
     """Report A for every year at once, per teaser and UTC year."""
-    parsed = events.withColumn("event_ts", parse_event_time(F.col("event_time"))).filter(
-        F.col("event_ts").isNotNull()
-    )
-    return grouped_ctr(parsed, ["teaser_id", utc_year(F.col("event_ts")).alias("year")]).select(
-        "teaser_id", F.col("year").cast("int").alias("year"), "clicks", "impressions", "ctr"
+    # Unparseable times form a null year per teaser, dropped after counting,
+    # so each time is parsed once.
+    years = utc_year(parse_event_time(F.col("event_time"))).alias("year")
+    return (
+        grouped_ctr(events, ["teaser_id", years])
+        .filter(F.col("year").isNotNull())
+        .select("teaser_id", F.col("year").cast("int").alias("year"), "clicks", "impressions", "ctr")
     )
 
 

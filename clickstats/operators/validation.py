@@ -31,6 +31,7 @@ from clickstats.functions.jsonvalues import (
     parse_strict_json,
 )
 from clickstats.functions.timeparse import parse_message_time
+from clickstats.operators.rows import keep_rows
 
 # Declared shape of a delivery envelope: an object whose Records list holds
 # records of any JSON kind.
@@ -62,18 +63,6 @@ def explode_records(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows of ``df`` where ``condition`` holds, selected after all columns are computed.
-
-    A plain filter on a verdict column would be pushed below the projections
-    that compute it, inlining the whole validation into the predicate and
-    evaluating it twice. Turning each kept row into a one-element array and
-    unnesting it keeps the predicate above the projections.
-    """
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    return df.select(F.inline(F.when(condition, F.array(row))))
-
-
 def _unstorable(kind: Column) -> Column:
     return kind.isin("VOID", "ARRAY", "OBJECT")
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from clickstats.operators import outcomes, state
 from clickstats.operators.experiments import WINNER_THRESHOLD, winner_of
-from clickstats.operators.validation import assess_records, keep_rows
+from clickstats.operators.rows import keep_rows
+from clickstats.operators.validation import assess_records
 from clickstats.sources import state_store
 
 # Columns of the evaluated-record log: enough for every downstream output.

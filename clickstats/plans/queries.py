@@ -33,7 +33,7 @@ def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     configure_session(spark)
-    return tables.read_user_events(spark, folder)
+    return tables.read_user_events_spread(spark, folder)
 
 
 def _decided(spark: SparkSession, folder: str) -> DataFrame:

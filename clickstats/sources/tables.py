@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickstats import schemas
 
@@ -15,8 +16,24 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than the cluster has.
+
+    Validation is CPU-heavy per row while the raw input is small on disk, so
+    a single large file would otherwise be parsed by one task. Inputs that
+    already arrive in enough splits (many files, many row groups) are left
+    as they are, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hashing the row's own values places it the same way on every retry,
+    # without the local sort a round-robin split needs for that.
+    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+
+
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "deliveries", schemas.DELIVERIES)
+    return spread(read_table(spark, folder, "deliveries", schemas.DELIVERIES))
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,5 +48,9 @@ def read_user_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "user_events", schemas.USER_EVENTS)
 
 
+def read_user_events_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_user_events(spark, folder))
+
+
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "export_lines", schemas.EXPORT_LINES)
