@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickstats import schemas
 from clickstats.operators import experiments, history, outcomes, reports, state, validation
 from clickstats.plans import jobs
-from clickstats.session import configure_session, work_location
+from clickstats.session import checkpoint_root, configure_session, work_location
 from clickstats.sources import exports, jdbc, state_store, tables
 from clickstats.streaming import deliveries as delivery_streams
 from clickstats.streaming import events as event_streams
@@ -41,7 +41,11 @@ def _decided(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    decided = _decided(spark, folder)
+    """Both merged state tables. The decided records feed both, so they are
+    checkpointed once (to the shared checkpoint folder) instead of being
+    validated again for each table."""
+    checkpoint_root(spark)
+    decided = _decided(spark, folder).checkpoint()
     return jobs.merge_state(tables.read_results(spark, folder), tables.read_snapshots(spark, folder), decided)
 
 
@@ -106,8 +110,12 @@ def result_rows(spark: SparkSession, folder: str) -> DataFrame:
     return state.result_rows(_decided(spark, folder))
 
 
+def _merged_results(spark: SparkSession, folder: str) -> DataFrame:
+    return state.upsert_results(tables.read_results(spark, folder), state.result_rows(_decided(spark, folder)))
+
+
 def upsert_results(spark: SparkSession, folder: str) -> DataFrame:
-    return _merged(spark, folder)[0]
+    return _merged_results(spark, folder)
 
 
 def snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +123,7 @@ def snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return _merged(spark, folder)[1]
+    return state.upsert_snapshots(tables.read_snapshots(spark, folder), state.snapshot_rows(_decided(spark, folder)))
 
 
 def audit_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +214,7 @@ def variant_counter_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def test_lift(spark: SparkSession, folder: str) -> DataFrame:
-    return history.test_lift(_merged(spark, folder)[0])
+    return history.test_lift(_merged_results(spark, folder))
 
 
 def test_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,7 +285,7 @@ def _run_delivery_stream(spark: SparkSession, folder: str, name: str) -> str:
         spark, location, tables.read_results(spark, folder), tables.read_snapshots(spark, folder)
     )
     query = delivery_streams.start_delivery_stream(
-        spark, delivery_streams.deliveries_stream(spark, folder), location, f"{location}/_checkpoint"
+        spark, delivery_streams.deliveries_stream(spark, folder, pattern="deliveries*.parquet"), location, f"{location}/_checkpoint"
     )
     query.awaitTermination()
     return location
@@ -312,7 +320,7 @@ def stream_teaser_ctr(spark: SparkSession, folder: str) -> DataFrame:
     configure_session(spark)
     location = work_location(spark, "stream_teaser_ctr")
     query = event_streams.start_teaser_ctr_stream(
-        spark, event_streams.events_stream(spark, folder), location, f"{location}/_checkpoint"
+        spark, event_streams.events_stream(spark, folder, pattern="user_events*.parquet"), location, f"{location}/_checkpoint"
     )
     query.awaitTermination()
     return event_streams.read_report(spark, location)
@@ -322,7 +330,7 @@ def stream_country_ctr_gap(spark: SparkSession, folder: str) -> DataFrame:
     configure_session(spark)
     location = work_location(spark, "stream_country_ctr_gap")
     query = event_streams.start_country_gap_stream(
-        spark, event_streams.events_stream(spark, folder), location, f"{location}/_checkpoint"
+        spark, event_streams.events_stream(spark, folder, pattern="user_events*.parquet"), location, f"{location}/_checkpoint"
     )
     query.awaitTermination()
     return event_streams.read_report(spark, location)

@@ -30,12 +30,18 @@ from clickstats.plans import jobs
 from clickstats.sources import state_store
 
 
-def deliveries_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Deliveries files of ``folder`` as a stream, read with the declared schema."""
+def deliveries_stream(
+    spark: SparkSession, folder: str, files_per_trigger: int = 1, pattern: str = "*.parquet"
+) -> DataFrame:
+    """Parquet files of deliveries landing in ``folder``, as a stream with the declared schema.
+
+    ``pattern`` selects the file names to read; ``files_per_trigger`` bounds
+    the size of a micro-batch.
+    """
     return (
         spark.readStream.schema(schemas.DELIVERIES)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", "deliveries*.parquet")
+        .option("pathGlobFilter", pattern)
         .parquet(folder)
     )
 

@@ -19,11 +19,14 @@ from clickstats.operators import reports
 from clickstats.sources import state_store
 
 
-def events_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def events_stream(
+    spark: SparkSession, folder: str, files_per_trigger: int = 1, pattern: str = "*.parquet"
+) -> DataFrame:
+    """Parquet files of events landing in ``folder``, as a stream with the declared schema."""
     return (
         spark.readStream.schema(schemas.USER_EVENTS)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", "user_events*.parquet")
+        .option("pathGlobFilter", pattern)
         .parquet(folder)
     )
 
