@@ -9,7 +9,7 @@ array: no pairwise comparison and no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstats.functions.ctr import experiment_ctr
@@ -18,46 +18,50 @@ from clickstats.operators.validation import accepted_records, assess_records
 WINNER_THRESHOLD = 1.2
 
 
-def distinct_variants(variants: Column) -> Column:
-    """One entry per distinct id, the entry at the highest list position winning.
+def with_distinct_variants(df: DataFrame, source: str = "variants", out: str = "distinct") -> DataFrame:
+    """Adds ``out``: one entry per distinct id of ``source``, the entry at the highest position winning.
 
     Sorting struct(id, pos) groups each id's entries with the last one at the
     end of its run, so an entry survives when the next sorted entry has
-    another id. O(n log n) in the variants of one message.
+    another id. The sorted array is its own column, so it is built once per
+    row: O(n log n) in the variants of one message.
     """
     ordered = F.array_sort(
         F.transform(
-            variants,
+            F.col(source),
             lambda v, i: F.struct(
                 v["id"].alias("id"), i.alias("pos"), v["views"].alias("views"), v["clicks"].alias("clicks")
             ),
         )
     )
-    return F.filter(
-        ordered,
-        lambda x, i: F.coalesce(F.get(ordered, i + 1)["id"] != x["id"], F.lit(True)),
+    staged = df.select("*", ordered.alias("_sorted"))
+    last_of_run = F.filter(
+        "_sorted",
+        lambda x, i: F.coalesce(F.get(F.col("_sorted"), i + 1)["id"] != x["id"], F.lit(True)),
     )
+    return staged.select("*", last_of_run.alias(out)).drop("_sorted")
 
 
-def ranked_ctrs(variants: Column) -> Column:
-    """struct(ctr, id) per distinct id, highest CTR first (ties: higher id first)."""
-    return F.sort_array(
+def with_winner(accepted: DataFrame, threshold: float = WINNER_THRESHOLD) -> DataFrame:
+    """Adds winner_variant: the variant whose CTR is above 0 and at least ``threshold``
+    times every other distinct id's CTR, else NULL."""
+    if threshold <= 1:
+        raise ValueError("the winner threshold must be above 1, or the winner is not unique")
+    ranked = F.sort_array(
         F.transform(
-            distinct_variants(variants),
+            "_distinct",
             lambda d: F.struct(experiment_ctr(d["views"], d["clicks"]).alias("ctr"), d["id"].alias("id")),
         ),
         asc=False,
     )
-
-
-def winner_of(variants: Column, threshold: float = WINNER_THRESHOLD) -> Column:
-    """The winning variant id of one message, NULL for no winner."""
-    if threshold <= 1:
-        raise ValueError("the winner threshold must be above 1, or the winner is not unique")
-    ranked = ranked_ctrs(variants)
-    top = F.get(ranked, 0)
-    runner_up = F.coalesce(F.get(ranked, 1)["ctr"], F.lit(0.0))
-    return F.when((top["ctr"] > 0) & (top["ctr"] >= runner_up * F.lit(threshold)), top["id"])
+    staged = with_distinct_variants(accepted, "variants", "_distinct").select("*", ranked.alias("_ranked"))
+    staged = staged.select(
+        "*", F.get(F.col("_ranked"), 0).alias("_top"), F.coalesce(F.get(F.col("_ranked"), 1)["ctr"], F.lit(0.0)).alias("_runner")
+    )
+    winner = F.when(
+        (F.col("_top.ctr") > 0) & (F.col("_top.ctr") >= F.col("_runner") * F.lit(threshold)), F.col("_top.id")
+    )
+    return staged.select("*", winner.alias("winner_variant")).drop("_distinct", "_ranked", "_top", "_runner")
 
 
 def compute_ctr(accepted: DataFrame) -> DataFrame:
@@ -77,8 +81,8 @@ def compute_ctr(accepted: DataFrame) -> DataFrame:
 
 def variant_ctrs(accepted: DataFrame) -> DataFrame:
     """CTR per distinct variant id of each accepted message; a repeated id's last entry counts."""
-    return accepted.select(
-        "batch_id", "record_pos", "arrival_seq", "test_id", F.explode(distinct_variants(F.col("variants"))).alias("d")
+    return with_distinct_variants(accepted).select(
+        "batch_id", "record_pos", "arrival_seq", "test_id", F.explode("distinct").alias("d")
     ).select(
         "batch_id",
         "record_pos",
@@ -89,10 +93,6 @@ def variant_ctrs(accepted: DataFrame) -> DataFrame:
     )
 
 
-def with_winner(accepted: DataFrame, threshold: float = WINNER_THRESHOLD) -> DataFrame:
-    return accepted.withColumn("winner_variant", winner_of(F.col("variants"), threshold))
-
-
 def determine_winner(accepted: DataFrame, threshold: float = WINNER_THRESHOLD) -> DataFrame:
     """The winner of every accepted message, NULL where no variant leads by the threshold."""
     return with_winner(accepted, threshold).select(
@@ -108,12 +108,12 @@ def decided_records(deliveries: DataFrame, threshold: float = WINNER_THRESHOLD)
 def evaluate_messages(deliveries: DataFrame, threshold: float = WINNER_THRESHOLD) -> DataFrame:
     """Every record decided: accepted with its winner, or rejected with its first error."""
     assessed = assess_records(deliveries)
-    return assessed.select(
+    return with_winner(assessed, threshold).select(
         "batch_id",
         "record_pos",
         "arrival_seq",
         "accepted",
         "test_id",
         "error",
-        F.when(F.col("accepted"), winner_of(F.col("variants"), threshold)).alias("winner_variant"),
+        "winner_variant",
     )

@@ -1,18 +1,19 @@
 """How tests evolve across messages: late arrivals, winner changes, versions, regressions.
 
 Each query orders a test's writes (its prior row first, then accepted records
-by arrival_seq and record position) with a window partitioned by the test or
-variant key. Only a few narrow columns travel through the window shuffle.
+by arrival_seq and record position) with a skew-safe ordered scan per test or
+variant key (see sequences). Only a few narrow columns travel through it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstats.functions.ctr import experiment_ctr, snapshot_ctr
 from clickstats.functions.jsonvalues import member, to_long
-from clickstats.operators.experiments import distinct_variants
+from clickstats.operators.experiments import with_distinct_variants
+from clickstats.operators.sequences import ordered_scan
 from clickstats.operators.state import write_order
 
 
@@ -45,10 +46,10 @@ def _test_writes(prior_results: DataFrame, decided: DataFrame) -> DataFrame:
     return before.unionByName(after)
 
 
-def late_messages(prior_results: DataFrame, decided: DataFrame) -> DataFrame:
+def late_messages(prior_results: DataFrame, decided: DataFrame, chunk_width: int | None = None) -> DataFrame:
     """Accepted messages older than a message of the same test applied before them."""
-    earlier = Window.partitionBy("test_id").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
-    writes = _test_writes(prior_results, decided).withColumn("newest_before", F.max("ts").over(earlier))
+    writes = ordered_scan(_test_writes(prior_results, decided), ["test_id"], "ord", ["ts"], running_max="ts", width=chunk_width)
+    writes = writes.withColumnRenamed("max_before", "newest_before")
     return writes.filter(
         F.col("is_record") & F.col("ts").isNotNull() & (F.col("ts") < F.col("newest_before"))
     ).select(
@@ -64,10 +65,10 @@ def late_messages(prior_results: DataFrame, decided: DataFrame) -> DataFrame:
     )
 
 
-def winner_changes(prior_results: DataFrame, decided: DataFrame) -> DataFrame:
+def winner_changes(prior_results: DataFrame, decided: DataFrame, chunk_width: int | None = None) -> DataFrame:
     """Every applied record that changed its test's stored winner (null-safe)."""
-    ordered = Window.partitionBy("test_id").orderBy("ord")
-    writes = _test_writes(prior_results, decided).withColumn("old_winner", F.lag("winner_variant").over(ordered))
+    writes = ordered_scan(_test_writes(prior_results, decided), ["test_id"], "ord", ["winner_variant"], width=chunk_width)
+    writes = writes.withColumn("old_winner", F.col("prev.winner_variant"))
     return writes.filter(F.col("is_record") & ~F.col("old_winner").eqNullSafe(F.col("winner_variant"))).select(
         "batch_id",
         "record_pos",
@@ -78,18 +79,17 @@ def winner_changes(prior_results: DataFrame, decided: DataFrame) -> DataFrame:
     )
 
 
-def result_versions(prior_results: DataFrame, decided: DataFrame) -> DataFrame:
+def result_versions(prior_results: DataFrame, decided: DataFrame, chunk_width: int | None = None) -> DataFrame:
     """Version history of each test's result row, with validity ranges in arrival order."""
-    ordered = Window.partitionBy("test_id").orderBy("ord")
-    writes = _test_writes(prior_results, decided)
+    writes = ordered_scan(_test_writes(prior_results, decided), ["test_id"], "ord", ["arrival_seq"], width=chunk_width)
     return writes.select(
         "test_id",
-        F.row_number().over(ordered).cast("int").alias("version"),
+        F.col("seq").alias("version"),
         "winner_variant",
         F.col("ts").alias("evaluated_at"),
         F.col("arrival_seq").alias("valid_from_seq"),
-        F.lead("arrival_seq").over(ordered).alias("valid_to_seq"),
-        F.lead("ord").over(ordered).isNull().alias("is_current"),
+        F.col("next.arrival_seq").alias("valid_to_seq"),
+        F.col("next").isNull().alias("is_current"),
     )
 
 
@@ -101,6 +101,7 @@ def _variant_writes(prior_snapshots: DataFrame, snap_rows: DataFrame) -> DataFra
         F.lit(False).alias("is_record"),
         F.lit(None).cast("string").alias("batch_id"),
         F.lit(None).cast("int").alias("record_pos"),
+        "arrival_seq",
         F.col("impressions").alias("views"),
         "clicks",
     )
@@ -111,36 +112,34 @@ def _variant_writes(prior_snapshots: DataFrame, snap_rows: DataFrame) -> DataFra
         F.lit(True).alias("is_record"),
         "batch_id",
         F.col("record_pos").cast("int").alias("record_pos"),
+        "arrival_seq",
         F.col("impressions").alias("views"),
         "clicks",
     )
     return before.unionByName(after)
 
 
-def counter_regressions(prior_snapshots: DataFrame, snap_rows: DataFrame) -> DataFrame:
+def counter_regressions(prior_snapshots: DataFrame, snap_rows: DataFrame, chunk_width: int | None = None) -> DataFrame:
     """Snapshot rows whose running totals fell below the previously applied ones."""
-    ordered = Window.partitionBy("test_id", "variant_id").orderBy("ord")
-    writes = (
-        _variant_writes(prior_snapshots, snap_rows)
-        .withColumn("prev_views", F.lag("views").over(ordered))
-        .withColumn("prev_clicks", F.lag("clicks").over(ordered))
-    )
+    writes = ordered_scan(
+        _variant_writes(prior_snapshots, snap_rows), ["test_id", "variant_id"], "ord", ["views", "clicks"], width=chunk_width
+    ).select("*", F.col("prev.views").alias("prev_views"), F.col("prev.clicks").alias("prev_clicks"))
     return writes.filter(
         F.col("is_record")
-        & F.col("prev_views").isNotNull()
+        & F.col("prev").isNotNull()
         & ((F.col("views") < F.col("prev_views")) | (F.col("clicks") < F.col("prev_clicks")))
     ).select("batch_id", "record_pos", "test_id", "variant_id", "prev_views", "views", "prev_clicks", "clicks")
 
 
-def variant_counter_history(decided: DataFrame) -> DataFrame:
+def variant_counter_history(decided: DataFrame, chunk_width: int | None = None) -> DataFrame:
     """Each variant's running totals and CTR across its test's accepted messages, with deltas."""
-    rows = decided.select(
+    rows = with_distinct_variants(decided).select(
         "test_id",
         "batch_id",
         F.col("record_pos").cast("int").alias("record_pos"),
         "arrival_seq",
         "msg_timestamp",
-        F.explode(distinct_variants(F.col("variants"))).alias("d"),
+        F.explode("distinct").alias("d"),
     ).select(
         "test_id",
         F.col("d.id").alias("variant_id"),
@@ -151,11 +150,12 @@ def variant_counter_history(decided: DataFrame) -> DataFrame:
         F.col("d.views").alias("impressions"),
         F.col("d.clicks").alias("clicks"),
     )
-    ordered = Window.partitionBy("test_id", "variant_id").orderBy("arrival_seq", "record_pos")
-    return rows.select(
+    rows = rows.withColumn("ord", F.struct("arrival_seq", "record_pos")).withColumn("is_record", F.lit(True))
+    scanned = ordered_scan(rows, ["test_id", "variant_id"], "ord", ["impressions", "clicks"], width=chunk_width)
+    return scanned.select(
         "test_id",
         "variant_id",
-        F.row_number().over(ordered).cast("int").alias("seq"),
+        "seq",
         "batch_id",
         "record_pos",
         "arrival_seq",
@@ -163,8 +163,8 @@ def variant_counter_history(decided: DataFrame) -> DataFrame:
         "impressions",
         "clicks",
         snapshot_ctr(F.col("impressions"), F.col("clicks")).alias("ctr"),
-        (F.col("impressions") - F.lag("impressions").over(ordered)).alias("views_delta"),
-        (F.col("clicks") - F.lag("clicks").over(ordered)).alias("clicks_delta"),
+        (F.col("impressions") - F.col("prev.impressions")).alias("views_delta"),
+        (F.col("clicks") - F.col("prev.clicks")).alias("clicks_delta"),
     )
 
 
@@ -179,15 +179,15 @@ def test_lift(results: DataFrame) -> DataFrame:
             to_long(member(v, "$.clicks")).alias("clicks"),
         ),
     )
+    typed_rows = with_distinct_variants(results.select("test_id", "winner_variant", typed.alias("typed")), "typed")
     ctrs = F.transform(
-        distinct_variants(typed),
+        "distinct",
         lambda d: F.struct(
             (-experiment_ctr(d["views"], d["clicks"])).alias("neg_ctr"),
             d["id"].alias("id"),
         ),
     )
-    ranked = F.array_sort(ctrs)
-    with_ranked = results.select("test_id", "winner_variant", ranked.alias("ranked"))
+    with_ranked = typed_rows.select("test_id", "winner_variant", F.array_sort(ctrs).alias("ranked"))
     leader = F.get(F.col("ranked"), 0)
     runner = F.coalesce(-F.get(F.col("ranked"), 1)["neg_ctr"], F.lit(0.0))
     return with_ranked.select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstats.functions.ctr import snapshot_ctr
-from clickstats.operators.experiments import distinct_variants
+from clickstats.operators.experiments import with_distinct_variants
 from clickstats.schemas import RESULT_COLUMNS, SNAPSHOT_COLUMNS
 
 
@@ -100,13 +100,13 @@ def upsert_results(prior: DataFrame, rows: DataFrame) -> DataFrame:
 
 def snapshot_rows(decided: DataFrame) -> DataFrame:
     """One counter row per accepted record and distinct variant id, CTR rounded half-even at 6 places."""
-    return decided.select(
+    return with_distinct_variants(decided).select(
         "batch_id",
         "record_pos",
         "arrival_seq",
         "received_at",
         "test_id",
-        F.explode(distinct_variants(F.col("variants"))).alias("d"),
+        F.explode("distinct").alias("d"),
     ).select(
         "batch_id",
         "record_pos",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstats.operators import outcomes, state
-from clickstats.operators.experiments import WINNER_THRESHOLD, winner_of
+from clickstats.operators.experiments import WINNER_THRESHOLD, with_winner
 from clickstats.operators.rows import keep_rows
 from clickstats.operators.validation import assess_records
 from clickstats.sources import state_store
@@ -46,10 +46,7 @@ def evaluate_records(
 
     ``keep`` names further delivery columns to carry into the log.
     """
-    assessed = assess_records(deliveries, keep)
-    return assessed.withColumn(
-        "winner_variant", F.when(F.col("accepted"), winner_of(F.col("variants"), threshold))
-    ).select(*LOG_COLUMNS, *keep)
+    return with_winner(assess_records(deliveries, keep), threshold).select(*LOG_COLUMNS, *keep)
 
 
 def accepted_from_log(log: DataFrame) -> DataFrame:

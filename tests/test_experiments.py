@@ -92,9 +92,10 @@ def test_distinct_ids_keep_last_entry(spark):
     assert [(r["variant_id"], r["ctr"]) for r in rows] == [(0, 0.1), (1, 0.2)]
 
 
-def test_threshold_must_exceed_one():
+def test_threshold_must_exceed_one(spark):
+    accepted = validation.accepted_records(b.single_records(spark, [b.message()]))
     with pytest.raises(ValueError):
-        experiments.winner_of(None, 1.0)
+        experiments.with_winner(accepted, 1.0)
 
 
 def test_evaluate_messages(spark):
