@@ -14,14 +14,18 @@ consecutive arrival order (``chunk``, derived from arrival_seq), and:
 4. the local rows join their chunk's carry on (key, chunk), so a hot key is
    spread over as many join keys as it has chunks.
 
+The input is checkpointed first, so it is computed once for both branches.
+
 Prior-state rows come before every delivery and form chunk -1.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickstats.session import checkpoint_root
+
 # Number of arrival-order chunks the full arrival_seq range is cut into.
 DEFAULT_CHUNKS = 4096
 
@@ -61,6 +65,12 @@ def ordered_scan(
     * ``max_before`` (when ``running_max`` is set): the greatest non-null
       ``running_max`` value among earlier rows of the key.
     """
+    # The local rows feed both the chunk summaries and the join back. Cutting
+    # the lineage here (a reliable checkpoint of these narrow rows in the
+    # shared checkpoint folder) keeps whatever produced them from running
+    # once per branch.
+    checkpoint_root(writes.sparkSession)
+    writes = writes.checkpoint()
     if width is None:
         width = chunk_width(writes.filter(F.col("is_record")))
     rows = with_chunk(writes, width)

@@ -19,13 +19,21 @@ from clickstats.operators.experiments import with_distinct_variants
 from clickstats.schemas import RESULT_COLUMNS, SNAPSHOT_COLUMNS
 
 
-def write_order(is_new: bool, record_pos: Column) -> Column:
-    """Ordering of writes: prior rows before new ones, then arrival_seq, then record_pos."""
-    return F.struct(
-        F.lit(1 if is_new else 0).alias("phase"),
-        F.col("arrival_seq").alias("arrival_seq"),
-        record_pos.cast("int").alias("record_pos"),
-    )
+def write_order(is_new: bool, record_pos: Column, prior_first: bool = True) -> Column:
+    """Ordering of writes.
+
+    With ``prior_first`` the stored rows come before every new row, then
+    arrival_seq and record_pos decide. Without it arrival_seq decides first,
+    and a stored row only precedes new rows of the same arrival_seq, so a
+    replayed micro-batch or a delivery repeated across batches is placed by
+    its arrival. Both agree when every stored arrival_seq is below the new
+    ones. First-write times (created_at, recorded_at) always keep stored rows
+    first: a stored row's time is that of its first write.
+    """
+    phase = F.lit(1 if is_new else 0).alias("phase")
+    seq = F.col("arrival_seq").alias("arrival_seq")
+    pos = record_pos.cast("int").alias("record_pos")
+    return F.struct(phase, seq, pos) if prior_first else F.struct(seq, phase, pos)
 
 
 def result_rows(decided: DataFrame) -> DataFrame:
@@ -43,10 +51,11 @@ def result_rows(decided: DataFrame) -> DataFrame:
     )
 
 
-def _result_writes(prior: DataFrame, rows: DataFrame) -> DataFrame:
+def _result_writes(prior: DataFrame, rows: DataFrame, prior_first: bool) -> DataFrame:
     before = prior.select(
         "test_id",
-        write_order(False, F.lit(-1)).alias("ord"),
+        write_order(False, F.lit(-1), prior_first).alias("ord"),
+        write_order(False, F.lit(-1)).alias("first_ord"),
         "test_name",
         "evaluated_at",
         "winner_variant",
@@ -57,7 +66,8 @@ def _result_writes(prior: DataFrame, rows: DataFrame) -> DataFrame:
     )
     new = rows.select(
         "test_id",
-        write_order(True, F.col("record_pos")).alias("ord"),
+        write_order(True, F.col("record_pos"), prior_first).alias("ord"),
+        write_order(True, F.col("record_pos")).alias("first_ord"),
         "test_name",
         "evaluated_at",
         "winner_variant",
@@ -69,21 +79,21 @@ def _result_writes(prior: DataFrame, rows: DataFrame) -> DataFrame:
     return before.unionByName(new)
 
 
-def upsert_results(prior: DataFrame, rows: DataFrame) -> DataFrame:
+def upsert_results(prior: DataFrame, rows: DataFrame, prior_first: bool = True) -> DataFrame:
     """Insert or overwrite by test_id; the latest write wins as a whole row.
 
     created_at keeps the first write's time, updated_at takes the latest.
-    ``rows`` has the columns of result_rows.
+    ``rows`` has the columns of result_rows; see write_order for ``prior_first``.
     """
     merged = (
-        _result_writes(prior, rows)
+        _result_writes(prior, rows, prior_first)
         .groupBy("test_id")
         .agg(
             F.max_by(
                 F.struct("test_name", "evaluated_at", "winner_variant", "raw_payload", "write_time", "arrival_seq"),
                 "ord",
             ).alias("last"),
-            F.min_by("first_time", "ord").alias("created_at"),
+            F.min_by("first_time", "first_ord").alias("created_at"),
         )
     )
     return merged.select(
@@ -130,11 +140,12 @@ def stable_snapshot_id(test_id: Column, variant_id: Column) -> Column:
     return F.conv(F.substring(F.sha2(key, 256), 1, 15), 16, 10).cast("bigint")
 
 
-def _snapshot_writes(prior: DataFrame, rows: DataFrame) -> DataFrame:
+def _snapshot_writes(prior: DataFrame, rows: DataFrame, prior_first: bool) -> DataFrame:
     before = prior.select(
         "test_id",
         "variant_id",
-        write_order(False, F.lit(-1)).alias("ord"),
+        write_order(False, F.lit(-1), prior_first).alias("ord"),
+        write_order(False, F.lit(-1)).alias("first_ord"),
         "impressions",
         "clicks",
         "ctr",
@@ -145,7 +156,8 @@ def _snapshot_writes(prior: DataFrame, rows: DataFrame) -> DataFrame:
     new = rows.select(
         "test_id",
         "variant_id",
-        write_order(True, F.col("record_pos")).alias("ord"),
+        write_order(True, F.col("record_pos"), prior_first).alias("ord"),
+        write_order(True, F.col("record_pos")).alias("first_ord"),
         "impressions",
         "clicks",
         "ctr",
@@ -156,18 +168,19 @@ def _snapshot_writes(prior: DataFrame, rows: DataFrame) -> DataFrame:
     return before.unionByName(new)
 
 
-def upsert_snapshots(prior: DataFrame, rows: DataFrame) -> DataFrame:
+def upsert_snapshots(prior: DataFrame, rows: DataFrame, prior_first: bool = True) -> DataFrame:
     """Insert or overwrite counters by (test_id, variant_id); rows are never removed.
 
     recorded_at means first seen and never changes; a prior id is kept and a
-    new key gets its stable hash id. ``rows`` has the columns of snapshot_rows.
+    new key gets its stable hash id. ``rows`` has the columns of snapshot_rows;
+    see write_order for ``prior_first``.
     """
     merged = (
-        _snapshot_writes(prior, rows)
+        _snapshot_writes(prior, rows, prior_first)
         .groupBy("test_id", "variant_id")
         .agg(
             F.max_by(F.struct("impressions", "clicks", "ctr", "arrival_seq"), "ord").alias("last"),
-            F.min_by("first_time", "ord").alias("recorded_at"),
+            F.min_by("first_time", "first_ord").alias("recorded_at"),
             F.max("prior_id").alias("prior_id"),
         )
     )

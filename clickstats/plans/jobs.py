@@ -61,12 +61,16 @@ def rejected_from_log(log: DataFrame) -> DataFrame:
 
 
 def merge_state(
-    prior_results: DataFrame, prior_snapshots: DataFrame, decided: DataFrame
+    prior_results: DataFrame, prior_snapshots: DataFrame, decided: DataFrame, prior_first: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """Both state tables after applying the accepted records in ``decided``."""
+    """Both state tables after applying the accepted records in ``decided``.
+
+    Incremental merges (rounds, micro-batches) pass ``prior_first=False`` so
+    stored rows keep their place in arrival order (see state.write_order).
+    """
     return (
-        state.upsert_results(prior_results, state.result_rows(decided)),
-        state.upsert_snapshots(prior_snapshots, state.snapshot_rows(decided)),
+        state.upsert_results(prior_results, state.result_rows(decided), prior_first),
+        state.upsert_snapshots(prior_snapshots, state.snapshot_rows(decided), prior_first),
     )
 
 
@@ -174,7 +178,7 @@ def incremental_upsert(
     for r in range(1, rounds + 1):
         results, snapshots = state_store.read_state(spark, location)
         batch = spark.read.parquet(log_path).filter(F.col("round") == r)
-        new_results, new_snapshots = merge_state(results, snapshots, accepted_from_log(batch))
+        new_results, new_snapshots = merge_state(results, snapshots, accepted_from_log(batch), prior_first=False)
         version = state_store.save_state(spark, location, new_results, new_snapshots, tag=f"round={r}")
         stored_results, stored_snapshots = state_store.read_state(spark, location, version)
         touched = accepted_from_log(batch).select(F.col("test_id").alias("t"), F.lit(None).cast("long").alias("w"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstats import schemas
-from clickstats.operators import experiments, history, outcomes, reports, state, validation
+from clickstats.operators import experiments, history, outcomes, reports, sequences, state, validation
 from clickstats.plans import jobs
 from clickstats.session import checkpoint_root, configure_session, work_location
 from clickstats.sources import exports, jdbc, state_store, tables
@@ -187,16 +187,27 @@ def approx_message_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # --- history ----------------------------------------------------------------
 
 
+def _chunk_width(spark: SparkSession, folder: str) -> int:
+    """Chunk width for the ordered scans, from a one-column scan of arrival_seq (no validation)."""
+    return sequences.chunk_width(tables.read_table(spark, folder, "deliveries", schemas.DELIVERIES))
+
+
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return history.late_messages(tables.read_results(spark, folder), _decided(spark, folder))
+    return history.late_messages(
+        tables.read_results(spark, folder), _decided(spark, folder), _chunk_width(spark, folder)
+    )
 
 
 def winner_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return history.winner_changes(tables.read_results(spark, folder), _decided(spark, folder))
+    return history.winner_changes(
+        tables.read_results(spark, folder), _decided(spark, folder), _chunk_width(spark, folder)
+    )
 
 
 def result_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return history.result_versions(tables.read_results(spark, folder), _decided(spark, folder))
+    return history.result_versions(
+        tables.read_results(spark, folder), _decided(spark, folder), _chunk_width(spark, folder)
+    )
 
 
 def results_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,12 +216,14 @@ def results_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return history.counter_regressions(
-        tables.read_snapshots(spark, folder), state.snapshot_rows(_decided(spark, folder))
+        tables.read_snapshots(spark, folder),
+        state.snapshot_rows(_decided(spark, folder)),
+        _chunk_width(spark, folder),
     )
 
 
 def variant_counter_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.variant_counter_history(_decided(spark, folder))
+    return history.variant_counter_history(_decided(spark, folder), _chunk_width(spark, folder))
 
 
 def test_lift(spark: SparkSession, folder: str) -> DataFrame:

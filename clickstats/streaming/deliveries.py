@@ -74,7 +74,9 @@ def apply_micro_batch(
     if _epoch_done(spark, location, tag):
         return
     results, snapshots = state_store.read_state(spark, location)
-    new_results, new_snapshots = jobs.merge_state(results, snapshots, jobs.accepted_from_log(log))
+    new_results, new_snapshots = jobs.merge_state(
+        results, snapshots, jobs.accepted_from_log(log), prior_first=False
+    )
     state_store.save_state(spark, location, new_results, new_snapshots, tag=tag)
 
 

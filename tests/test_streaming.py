@@ -48,12 +48,18 @@ def test_delivery_stream_equals_batch_across_restart(spark, scratch_dir):
         q = streams.start_delivery_stream(spark, streams.deliveries_stream(spark, landing), location, checkpoint)
         q.awaitTermination()
 
-    for path in paths[:2]:
-        os.link(path, os.path.join(landing, os.path.basename(path)))
+    def land(path, n):
+        target = os.path.join(landing, os.path.basename(path))
+        os.link(path, target)
+        # Files land in arrival order; distinct times keep the stream's file order.
+        os.utime(target, (1_700_000_000 + n, 1_700_000_000 + n))
+
+    land(paths[0], 0)
+    land(paths[1], 1)
     run()
     # Stop and restart from the checkpoint with more files landed.
-    for path in paths[2:]:
-        os.link(path, os.path.join(landing, os.path.basename(path)))
+    land(paths[2], 2)
+    land(paths[3], 3)
     run()
     run()
 
