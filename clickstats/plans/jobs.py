@@ -126,14 +126,17 @@ def evaluate_deliveries(
     return RunOutputs(location, version, tag)
 
 
-def delivery_rounds(deliveries: DataFrame, rounds: int = 10, partitions: int = 64) -> DataFrame:
+def delivery_rounds(deliveries: DataFrame, rounds: int = 10, partitions: int | None = None) -> DataFrame:
     """Adds ``round`` (1..rounds) from each delivery's rank by arrival_seq.
 
     The rank is computed without a global single-task window: deliveries are
     range-partitioned by arrival_seq, each range is numbered by a window
     within it, and the sizes of earlier ranges are added as an offset. Only
-    one count per range reaches the driver.
+    one count per range reaches the driver. ``partitions`` defaults to the
+    session's shuffle partitions, so ranges grow in number with the cluster.
     """
+    if partitions is None:
+        partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = deliveries.repartitionByRange(partitions, "arrival_seq").withColumn(
         "_range", F.spark_partition_id()
     )
