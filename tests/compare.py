@@ -39,9 +39,10 @@ def normalize(value, json_columns: bool = False):
         return value
     if isinstance(value, str) and json_columns:
         try:
-            return json.dumps(json.loads(value), sort_keys=True)
+            parsed = json.loads(value, parse_float=decimal.Decimal, parse_int=decimal.Decimal)
         except ValueError:
             return value
+        return json.dumps(_numbers_by_value(parsed), sort_keys=True)
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
@@ -49,6 +50,17 @@ def normalize(value, json_columns: bool = False):
     return value
 
 
+def _numbers_by_value(value):
+    """JSON numbers compared by value: 176, 176.0 and 1.76e2 are one number."""
+    if isinstance(value, decimal.Decimal):
+        return str(value.normalize())
+    if isinstance(value, list):
+        return [_numbers_by_value(v) for v in value]
+    if isinstance(value, dict):
+        return {k: _numbers_by_value(v) for k, v in value.items()}
+    return value
+
+
 def as_multiset(rows, json_indexes=()) -> Counter:
     return Counter(
         tuple(normalize(v, i in json_indexes) for i, v in enumerate(row)) for row in rows
