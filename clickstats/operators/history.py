@@ -192,7 +192,7 @@ def test_lift(results: DataFrame) -> DataFrame:
     runner = F.coalesce(-F.get(F.col("ranked"), 1)["neg_ctr"], F.lit(0.0))
     return with_ranked.select(
         "test_id",
-        F.size("ranked").cast("int").alias("variants"),
+        F.coalesce(F.size("ranked"), F.lit(0)).cast("int").alias("variants"),
         leader["id"].alias("leader"),
         (-leader["neg_ctr"] + F.lit(0.0)).alias("leader_ctr"),
         (runner + F.lit(0.0)).alias("runner_up_ctr"),

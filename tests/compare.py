@@ -46,7 +46,8 @@ def normalize(value, json_columns: bool = False):
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
+        # A struct: its fields in declared order, like a Spark Row.
+        return tuple(normalize(v) for v in value.values())
     return value
 
 
