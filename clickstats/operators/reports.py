@@ -33,8 +33,15 @@ MIN_COUNTRIES = 2
 EVENT_COLUMNS = ["user_id", "teaser_id", "event_type", "event_time", "device_type", "country"]
 
 
-def filter_year(events: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    """Event rows of one UTC calendar year, with the parsed time as event_ts."""
+def filter_year(events: DataFrame, year: int = REPORT_YEAR, columns: list[str] | None = None) -> DataFrame:
+    """Event rows of one UTC calendar year, with the parsed time as event_ts.
+
+    ``columns`` names the event columns to keep (default: all). The row
+    selection below packs every kept column, so naming only the needed ones
+    lets the scan skip the rest.
+    """
+    if columns is not None:
+        events = events.select(*dict.fromkeys([*columns, "event_time"]))
     candidates = events.filter(event_text_may_fall_in_year(F.col("event_time"), year)).withColumn(
         "event_ts", parse_event_time(F.col("event_time"))
     )
@@ -74,7 +81,7 @@ def grouped_ctr(events_in_year: DataFrame, keys: list[str | Column]) -> DataFram
 
 def teaser_ctr(events: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Report A: clicks, impressions and CTR per teaser, ordered by teaser (null first)."""
-    return grouped_ctr(filter_year(events, year), ["teaser_id"]).orderBy(F.asc_nulls_first("teaser_id"))
+    return grouped_ctr(filter_year(events, year, ["teaser_id", "event_type"]), ["teaser_id"]).orderBy(F.asc_nulls_first("teaser_id"))
 
 
 def yearly_teaser_ctr(events: DataFrame) -> DataFrame:
@@ -91,19 +98,19 @@ def yearly_teaser_ctr(events: DataFrame) -> DataFrame:
 
 def teaser_device_ctr(events: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Clicks, impressions and CTR per teaser and exact device type for one year."""
-    return grouped_ctr(filter_year(events, year), ["teaser_id", "device_type"])
+    return grouped_ctr(filter_year(events, year, ["teaser_id", "device_type", "event_type"]), ["teaser_id", "device_type"])
 
 
 def daily_teaser_ctr(events: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Clicks, impressions and CTR per teaser and UTC day for one year."""
     return grouped_ctr(
-        filter_year(events, year), ["teaser_id", utc_date(F.col("event_ts")).alias("day")]
+        filter_year(events, year, ["teaser_id", "event_type"]), ["teaser_id", utc_date(F.col("event_ts")).alias("day")]
     ).select("teaser_id", "day", "clicks", "impressions", "ctr")
 
 
 def teaser_country_ctr(events: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Clicks, impressions and CTR per teaser and exact country text for one year."""
-    return grouped_ctr(filter_year(events, year), ["teaser_id", "country"])
+    return grouped_ctr(filter_year(events, year, ["teaser_id", "country", "event_type"]), ["teaser_id", "country"])
 
 
 def _country_rank_window() -> Window:
@@ -175,7 +182,7 @@ def approx_unique_users_per_teaser(events: DataFrame, year: int = REPORT_YEAR, r
     HyperLogLog++ sketches merge map-side, so reach of a hot teaser never
     collects its readers in one place.
     """
-    in_year = filter_year(events, year).filter(F.col("teaser_id").isNotNull())
+    in_year = filter_year(events, year, ["teaser_id", "event_type", "user_id"]).filter(F.col("teaser_id").isNotNull())
     return in_year.groupBy("teaser_id").agg(
         _clicks(),
         _impressions(),

@@ -16,24 +16,28 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Spread rows over all cores when the scan yields fewer splits than the cluster has.
 
     Validation is CPU-heavy per row while the raw input is small on disk, so
     a single large file would otherwise be parsed by one task. Inputs that
     already arrive in enough splits (many files, many row groups) are left
     as they are, with no shuffle.
+
+    ``keys`` names the columns to hash (default: all). Naming only columns
+    every query reads keeps the others prunable from the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
     # Hashing the row's own values places it the same way on every retry,
     # without the local sort a round-robin split needs for that.
-    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+    return df.repartition(cores, *[F.col(f"`{c}`") for c in (keys or df.columns)])
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "deliveries", schemas.DELIVERIES))
+    # arrival_seq tells deliveries apart, so a hot batch still spreads.
+    return spread(read_table(spark, folder, "deliveries", schemas.DELIVERIES), ["batch_id", "arrival_seq"])
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +53,8 @@ def read_user_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_user_events_spread(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_user_events(spark, folder))
+    # Every report reads these three; a hot teaser still spreads by its times.
+    return spread(read_user_events(spark, folder), ["teaser_id", "event_time", "event_type"])
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
