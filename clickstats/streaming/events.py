@@ -33,7 +33,7 @@ def events_stream(
 
 def _counts(stream: DataFrame, keys: list[str], year: int) -> DataFrame:
     return (
-        reports.filter_year(stream, year)
+        reports.filter_year(stream, year, [*keys, "event_type"])
         .groupBy(*keys)
         .agg(
             F.count_if(F.col("event_type") == "click").alias("clicks"),
