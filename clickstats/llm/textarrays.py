@@ -155,3 +155,17 @@ def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
                     yield from table.to_batches()
 
     return df.mapInArrow(run, schema)
+
+
+def window_hashes(raw: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the ``size`` bytes from every place on where they fit."""
+    count = max(len(raw) - size + 1, 0)
+    out = np.empty(count, dtype=np.uint64)
+    for low in range(0, count, SLICE):
+        high = min(low + SLICE, count)
+        part = _BYTE_CODES[raw[low : high + size - 1]]
+        part *= _POWERS[: len(part)]
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(part, out=sums[1:])
+        out[low:high] = (sums[size:] - sums[:-size]) * _INVERSES[: high - low]
+    return mix(out)
