@@ -30,7 +30,7 @@ LENGTH = 50
 # Hashed runs of 19 bytes: each run of 50 bytes holds 32 of them.
 ANCHOR = 19
 SHARD_BYTES = 4 << 20
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 16 << 20
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -271,10 +271,12 @@ def repeated_runs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
                 hashes = ta.window_hashes(np.frombuffer(r["bytes"], np.uint8), LENGTH)[_stretches(begins, begins + lengths)]
                 places = np.frombuffer(r["places"], np.uint32).astype(np.int64)
                 ids = np.repeat(np.frombuffer(r["ids"], np.int64), lengths)
-                runs.append((hashes, ids, _stretches(places, places + lengths).astype(np.uint32)))
+                places = _stretches(places, places + lengths).astype(np.uint32)
+                order = np.argsort(hashes)
+                runs.append((hashes[order], ids[order], places[order]))
             everything = np.concatenate([x[0] for x in runs])
             ids = np.concatenate([x[1] for x in runs])
-            order = np.argsort(everything, kind="stable")
+            order = np.argsort(everything)
             merged = everything[order]
             begins = np.flatnonzero(np.concatenate([[True], merged[1:] != merged[:-1]]))
             least = np.minimum.reduceat(ids[order], begins)
