@@ -147,6 +147,19 @@ def score_quality(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id
     return ta.map_batches(rows, score, f"id {rows.schema['id'].dataType.simpleString()}, score double")
 
 
+def without_poor_quality(docs: DataFrame, weights: np.ndarray, least: float = 0.3, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``, with all their columns."""
+    ta.small_batches(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def keep(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(text_scores(batch[text_column], shared.value) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def model_of(spark: SparkSession, folder: str, training_rows: int = 12_000) -> np.ndarray:
     """Weights learnt from the folder's ``labels``, leaving the held-out fold unseen."""
     labels = read_table(spark, folder, "labels")

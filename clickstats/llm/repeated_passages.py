@@ -13,72 +13,21 @@ A byte goes if a run over it also starts in a document with a smaller id.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstats.llm import textarrays as ta
+from clickstats.llm.shards import by_group, record_batch, shards
 from clickstats.llm.storage import documents, stored
-from clickstats.session import work_location
 
 LENGTH = 50
 # Hashed runs of 19 bytes: each run of 50 bytes holds 32 of them.
 ANCHOR = 19
-SHARD_BYTES = 4 << 20
 GROUP_BYTES = 16 << 20
-NO_ID = np.iinfo(np.int64).max
-
-
-def _table(schema: dict[str, pa.DataType], rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) if rows else [[] for _ in schema]
-    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, schema.values())], list(schema))
-
-
-def shards(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Documents stored as (shard, ids, has_id, offsets, bytes), laid out so that joins on ``shard`` move no text."""
-    spark = docs.sparkSession
-    ta.small_batches(spark)
-    kinds = {"shard": pa.int64(), "ids": pa.binary(), "has_id": pa.binary(), "offsets": pa.binary(), "bytes": pa.binary()}
-
-    def run(batches) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        held, size = [], 0
-
-        def shard():
-            nonlocal number, held, size
-            ids = np.concatenate([h[0] for h in held])
-            lengths = np.concatenate([h[2] for h in held])
-            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-            row = (number, ids, np.concatenate([h[1] for h in held]), offsets, np.concatenate([h[3] for h in held]))
-            number, held, size = number + 1, [], 0
-            return _table(kinds, [(row[0], *(x.tobytes() for x in row[1:]))])
-
-        for batch in batches:
-            raw, offsets = ta.text_bytes(batch["text"])
-            ids = batch["id"].fill_null(NO_ID).to_numpy(zero_copy_only=False)
-            known = batch["id"].is_valid().to_numpy(zero_copy_only=False)
-            for low, high in ta.text_slices(offsets, SHARD_BYTES // 2):
-                held.append((ids[low:high], known[low:high], np.diff(offsets[low : high + 1]), raw[offsets[low] : offsets[high]]))
-                size += len(held[-1][3])
-                if size >= SHARD_BYTES // 2:
-                    yield shard()
-        if held:
-            yield shard()
-
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    packed = rows.mapInArrow(run, "shard bigint, ids binary, has_id binary, offsets binary, bytes binary")
-    name = f"document_shards_{uuid.uuid4().hex}"
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed.write.bucketBy(parts, "shard").option("path", work_location(spark, "document-shards")).saveAsTable(name)
-    table = spark.table(name)
-    # Only the catalog's entry goes; the plan above keeps the layout, and the files stay.
-    spark.sql(f"DROP TABLE {name}")
-    return table
 
 
 class Shard:
@@ -178,19 +127,6 @@ def _stretches(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(low - before, lengths)
 
 
-def _by_group(batches) -> Iterator[list[dict]]:
-    """Rows of one group at a time; they come sorted by group."""
-    held: list[dict] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if held and row["grp"] != held[0]["grp"]:
-                yield held
-                held = []
-            held.append(row)
-    if held:
-        yield held
-
-
 def repeated_runs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Places where a run starts that a smaller id also has: (shard, places) within shards, and across them."""
     total = table.agg(F.sum(F.length("bytes"))).first()[0] or 0
@@ -206,15 +142,15 @@ def repeated_runs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
                     (group, number, (shard.keys[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes())
                     for group, part in shard.by_group(np.arange(len(shard.keys)))
                 ]
-                yield _table(keyed, rows)
+                yield record_batch(keyed, rows)
 
     def mark_shared(batches):
-        for rows in _by_group(batches):
+        for rows in by_group(batches):
             keys = np.concatenate([np.frombuffer(r["keys"], np.uint32) for r in rows])
             _, inverse, count = np.unique(keys, return_inverse=True, return_counts=True)
             ends = np.cumsum([len(r["keys"]) // 4 for r in rows])
             marks = np.split(count[inverse] > 1, ends[:-1])
-            yield _table(keyed, [(r["grp"], r["shard"], np.packbits(m).tobytes()) for r, m in zip(rows, marks)])
+            yield record_batch(keyed, [(r["grp"], r["shard"], np.packbits(m).tobytes()) for r, m in zip(rows, marks)])
 
     def gathered(rows: DataFrame, function, schema: str) -> DataFrame:
         return rows.repartition("grp").sortWithinPartitions("grp", "shard").mapInArrow(function, schema)
@@ -260,10 +196,10 @@ def repeated_runs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
                         lengths = (b - a).astype(np.uint32)
                         row = (a.astype(np.uint32), lengths, own, data)
                         rows.append((int(where[part[0]]), number, *(x.tobytes() for x in row)))
-                yield _table(found, rows)
+                yield record_batch(found, rows)
 
     def look_up(batches):
-        for rows in _by_group(batches):
+        for rows in by_group(batches):
             runs = []
             for r in rows:
                 lengths = np.frombuffer(r["lengths"], np.uint32).astype(np.int64)
@@ -286,7 +222,7 @@ def repeated_runs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
                 known = places[least[np.searchsorted(merged, hashes)] < own]
                 if len(known):
                     out.append((r["shard"], known.tobytes()))
-            yield _table({"shard": pa.int64(), "places": pa.binary()}, out)
+            yield record_batch({"shard": pa.int64(), "places": pa.binary()}, out)
 
     searched = stored(
         shard_columns.join(marks.hint("shuffle_hash"), "shard", "left").mapInArrow(
