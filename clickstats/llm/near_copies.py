@@ -121,12 +121,13 @@ def set_sketches(docs: DataFrame, size: int, percent: int, id_column: str, text_
 def _near_in_bands(batches) -> Iterator[pa.RecordBatch]:
     """Links between similar sketches of one band; rows come sorted by band.
 
-    Each row is compared with the leaders so far and linked with those near
-    it. It becomes a leader itself unless it is almost the same as one. Two
-    linked documents are then always connected: the later one is also near
-    the leader that stands for the earlier one.
+    Each row is compared with the leaders so far and connected with those near
+    it, by one link for each group of leaders not connected yet. It becomes a
+    leader itself unless it is almost the same as one. Two linked documents
+    are then always connected: the later one is also near the leader that
+    stands for the earlier one.
     """
-    band, nodes, held = None, [], np.zeros((0, 0), np.uint8)
+    band, nodes, held, group = None, [], np.zeros((0, 0), np.uint8), np.zeros(0, np.int64)
     for batch in batches:
         keys, marks = batch["band"].to_numpy(), batch["node"].to_numpy()
         sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(len(keys), -1)
@@ -134,13 +135,20 @@ def _near_in_bands(batches) -> Iterator[pa.RecordBatch]:
         for key, node, sketch in zip(keys.tolist(), marks.tolist(), sketches):
             if key != band:
                 band, nodes, held = key, [node], np.empty((4, len(sketch)), np.uint8)
-                held[0] = sketch
+                held[0], group = sketch, np.zeros(1, np.int64)
                 continue
             equal = np.count_nonzero(held[: len(nodes)] == sketch, axis=1) / len(sketch)
-            for leader in np.flatnonzero(equal >= NEAR).tolist():
-                a.append(nodes[leader])
-                b.append(node)
+            near = np.flatnonzero(equal >= NEAR)
+            joined = len(nodes)
+            if len(near):
+                groups, firsts = np.unique(group[near], return_index=True)
+                a += [nodes[leader] for leader in near[firsts].tolist()]
+                b += [node] * len(groups)
+                joined = groups[0]
+                if len(groups) > 1:
+                    group[np.isin(group, groups)] = joined
             if equal.max() < SAME:
+                group = np.append(group, joined)
                 if len(nodes) == len(held):
                     held = np.concatenate([held, np.empty_like(held)])
                 held[len(nodes)] = sketch
