@@ -194,8 +194,8 @@ def repeated_runs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
                         own = shard.ids[np.searchsorted(shard.offsets, a, "right") - 1]
                         data = shard.text[_stretches(a, b + LENGTH - 1)]
                         lengths = (b - a).astype(np.uint32)
-                        row = (a.astype(np.uint32), lengths, own, data)
-                        rows.append((int(where[part[0]]), number, *(x.tobytes() for x in row)))
+                        row = (x.tobytes() for x in (a.astype(np.uint32), lengths, own))
+                        rows.append((int(where[part[0]]), number, *row, pa.compress(data.tobytes(), "zstd", asbytes=True)))
                 yield record_batch(found, rows)
 
     def look_up(batches):
@@ -204,7 +204,8 @@ def repeated_runs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
             for r in rows:
                 lengths = np.frombuffer(r["lengths"], np.uint32).astype(np.int64)
                 begins = np.cumsum(lengths + LENGTH - 1) - (lengths + LENGTH - 1)
-                hashes = ta.window_hashes(np.frombuffer(r["bytes"], np.uint8), LENGTH)[_stretches(begins, begins + lengths)]
+                data = pa.decompress(r["bytes"], int((lengths + LENGTH - 1).sum()), "zstd")
+                hashes = ta.window_hashes(np.frombuffer(data, np.uint8), LENGTH)[_stretches(begins, begins + lengths)]
                 places = np.frombuffer(r["places"], np.uint32).astype(np.int64)
                 ids = np.repeat(np.frombuffer(r["ids"], np.int64), lengths)
                 places = _stretches(places, places + lengths).astype(np.uint32)

@@ -62,7 +62,7 @@ def shards(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     packed = rows.mapInArrow(run, "shard bigint, ids binary, has_id binary, offsets binary, bytes binary")
     name = f"document_shards_{uuid.uuid4().hex}"
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed.write.bucketBy(parts, "shard").option("path", work_location(spark, "document-shards")).saveAsTable(name)
+    packed.write.bucketBy(parts, "shard").option("compression", "zstd").option("path", work_location(spark, "document-shards")).saveAsTable(name)
     table = spark.table(name)
     # Only the catalog's entry goes; the plan above keeps the layout, and the files stay.
     spark.sql(f"DROP TABLE {name}")
