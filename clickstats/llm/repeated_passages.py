@@ -127,6 +127,20 @@ def _stretches(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(low - before, lengths)
 
 
+def pack_places(places: np.ndarray) -> bytes:
+    """Sorted places as stretches of neighbours: all first ones, then where each stretch ends."""
+    if not len(places):
+        return b""
+    cuts = np.flatnonzero(np.diff(places.astype(np.int64)) != 1)
+    low, high = places[np.concatenate([[0], cuts + 1])], places[np.append(cuts, len(places) - 1)] + 1
+    return np.concatenate([low, high]).astype(np.uint32).tobytes()
+
+
+def unpack_places(packed: bytes) -> np.ndarray:
+    low, high = np.frombuffer(packed, np.uint32).astype(np.int64).reshape(2, -1)
+    return _stretches(low, high)
+
+
 def repeated_runs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Places where a run starts that a smaller id also has: (shard, places) within shards, and across them."""
     total = table.agg(F.sum(F.length("bytes"))).first()[0] or 0
@@ -181,7 +195,7 @@ def repeated_runs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
                     places = _stretches(low[twice], high[twice])
                     owner = shard.ids[np.searchsorted(shard.offsets, places, "right") - 1]
                     settled = owner > first_in_group(suffix_groups(shard.text, places), owner)
-                    rows.append((-1, number, places[settled].astype(np.uint32).tobytes(), b"", b"", b""))
+                    rows.append((-1, number, pack_places(places[settled]), b"", b"", b""))
                     begins = np.cumsum(high[twice] - low[twice]) - (high[twice] - low[twice])
                     open_runs[twice] = np.logical_or.reduceat(~settled, begins)
                 # Stretches that another shard may know too, with a run that is not settled yet.
@@ -222,7 +236,7 @@ def repeated_runs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
             for r, (hashes, own, places) in zip(rows, runs):
                 known = places[least[np.searchsorted(merged, hashes)] < own]
                 if len(known):
-                    out.append((r["shard"], known.tobytes()))
+                    out.append((r["shard"], pack_places(np.sort(known))))
             yield record_batch({"shard": pa.int64(), "places": pa.binary()}, out)
 
     searched = stored(
@@ -252,7 +266,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
             for ids, has_id, offsets, text, places in zip(*(batch[c].to_pylist() for c in columns)):
                 offsets = np.frombuffer(offsets, np.int64)
                 text = np.frombuffer(text, np.uint8)
-                starts = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(p, np.uint32) for p in places or [])])
+                starts = np.concatenate([np.zeros(0, np.int64), *map(unpack_places, places or [])])
                 gone = covered(starts, LENGTH, len(text))
                 begins = gone.copy()
                 begins[1:] &= ~gone[:-1]
