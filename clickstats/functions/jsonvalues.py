@@ -18,7 +18,7 @@ NUMBER_KINDS = ("BIGINT", "DOUBLE", "FLOAT", "DECIMAL", "INT", "SMALLINT", "TINY
 
 # An integer written as text: optional surrounding white space, optional sign,
 # ASCII digits only.
-INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+INTEGER_TEXT = r"^[\s\x1C-\x1F\x85\p{Z}]*([+-]?[0-9]+)[\s\x1C-\x1F\x85\p{Z}]*\z"
 
 
 def parse_strict_json(text: Column) -> Column:
@@ -76,12 +76,15 @@ def integer_reading(value: Column, kind: Column, digits: Column) -> Column:
     is_text = F.coalesce(digits != "", F.lit(False))
     as_decimal = F.try_variant_get(value, "$", "decimal(38,6)")
     as_double = F.try_variant_get(value, "$", "double")
+    as_long = F.try_variant_get(value, "$", "bigint")
+    # Decimals round at the last digit kept, so they only serve beyond 64 bits.
+    wide = F.when(as_decimal >= 0, F.floor(as_decimal)).otherwise(F.ceil(as_decimal)).try_cast("decimal(38,0)")
     return F.struct(
         (numeric | is_text).alias("readable"),
-        F.when(numeric, F.try_variant_get(value, "$", "bigint"))
+        F.when(numeric, as_long)
         .when(is_text, digits.try_cast("bigint"))
         .alias("long"),
-        F.when(numeric, F.when(as_decimal >= 0, F.floor(as_decimal)).otherwise(F.ceil(as_decimal)).try_cast("decimal(38,0)"))
+        F.when(numeric, F.coalesce(as_long.cast("decimal(38,0)"), wide))
         .when(is_text, digits.try_cast("decimal(38,0)"))
         .alias("exact"),
         F.when(numeric, F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double)))

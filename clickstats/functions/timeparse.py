@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 EVENT_TIME = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:( \d{2}:\d{2})|[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?))?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # Message times: 'YYYY-MM-DD[ T]HH:MM:SS[.fraction]', optionally followed by a zone.
-MESSAGE_TIME = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:\d{2})?$"
+MESSAGE_TIME = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:\d{2})?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -44,7 +44,7 @@ def parse_event_time(text: Column) -> Column:
     One regular-expression match validates the form; the canonical text is
     then cut out with plain string functions, which cost far less per row.
     """
-    rest = F.substring(text, 11, 64)
+    rest = F.substr(text, F.lit(11))
     zone_length = _zone_length(rest)
     clock = F.substring(rest, 2, F.length(rest) - 1 - zone_length)
     full_clock = (

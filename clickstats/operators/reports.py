@@ -207,7 +207,7 @@ def user_event_defects(events: DataFrame) -> DataFrame:
         "bad_time": parsed.isNull(),
         "other_type": ~F.coalesce(F.col("event_type").isin("click", "impression"), F.lit(False)),
         "null_country": F.col("country").isNull(),
-        "odd_country": F.col("country").isNotNull() & ~F.col("country").rlike("^[A-Z]{2}$"),
+        "odd_country": F.col("country").isNotNull() & ~F.col("country").rlike(r"^[A-Z]{2}\z"),
     }
     sums = [F.sum(F.when(cond, F.col("n")).otherwise(0)).alias(name) for name, cond in defects.items()]
     totals = groups.agg(

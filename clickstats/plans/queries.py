@@ -298,7 +298,7 @@ def _run_delivery_stream(spark: SparkSession, folder: str, name: str) -> str:
         spark, location, tables.read_results(spark, folder), tables.read_snapshots(spark, folder)
     )
     query = delivery_streams.start_delivery_stream(
-        spark, delivery_streams.deliveries_stream(spark, folder, pattern="deliveries*.parquet"), location, f"{location}/_checkpoint"
+        spark, delivery_streams.deliveries_stream(spark, f"{folder}/deliveries*.parquet"), location, f"{location}/_checkpoint"
     )
     query.awaitTermination()
     return location
@@ -333,7 +333,7 @@ def stream_teaser_ctr(spark: SparkSession, folder: str) -> DataFrame:
     configure_session(spark)
     location = work_location(spark, "stream_teaser_ctr")
     query = event_streams.start_teaser_ctr_stream(
-        spark, event_streams.events_stream(spark, folder, pattern="user_events*.parquet"), location, f"{location}/_checkpoint"
+        spark, event_streams.events_stream(spark, f"{folder}/user_events*.parquet"), location, f"{location}/_checkpoint"
     )
     query.awaitTermination()
     return event_streams.read_report(spark, location)
@@ -343,7 +343,7 @@ def stream_country_ctr_gap(spark: SparkSession, folder: str) -> DataFrame:
     configure_session(spark)
     location = work_location(spark, "stream_country_ctr_gap")
     query = event_streams.start_country_gap_stream(
-        spark, event_streams.events_stream(spark, folder, pattern="user_events*.parquet"), location, f"{location}/_checkpoint"
+        spark, event_streams.events_stream(spark, f"{folder}/user_events*.parquet"), location, f"{location}/_checkpoint"
     )
     query.awaitTermination()
     return event_streams.read_report(spark, location)

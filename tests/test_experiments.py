@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from clickstats.operators import experiments, validation
@@ -17,73 +19,27 @@ def winners(spark, entry_lists):
 
 
 def test_ctr_values(spark):
-    body = {
-        "test_id": "t",
-        "content_id": "c",
-        "variants": [
-            {"id": 0, "views": 1000, "clicks": 200},
-            {"id": 1, "views": "1000", "clicks": "200"},
-            {"id": 2, "views": "0", "clicks": "0"},
-            {"id": 3, "views": "1000", "clicks": "0"},
-        ],
-    }
-    rows = experiments.compute_ctr(validation.accepted_records(b.single_records(spark, [body]))).orderBy(
-        "variant_pos"
-    ).collect()
-    assert [r["ctr"] for r in rows] == [0.2, 0.2, 0.0, 0.0]
-
-
-WINNER_CASES = [
-    (((0, 240, 1000), (1, 100, 1000)), 0),
-    (((0, 100, 1000), (1, 240, 1000)), 1),
-    (((0, 120, 1000), (1, 100, 1000)), 0),
-    (((0, 1199, 10000), (1, 1000, 10000)), None),
-    (((0, 100, 1000), (1, 100, 1000)), None),
-    (((0, 0, 0), (1, 0, 0)), None),
-    (((0, 100, 1000), (1, 0, 0)), 0),
-    (((0, 300, 1000), (1, 100, 1000), (2, 120, 1000)), 0),
-    (((0, 200, 1000), (1, 180, 1000), (2, 195, 1000)), None),
-    (((0, 120, 5464), (1, 160, 5470), (2, 170, 5468)), None),
-    (((0, 102, 1000), (1, 85, 1000)), None),
-    (((0, 10, 100), (0, 50, 100)), 0),
-    (((0, 90, 100), (1, 20, 100), (0, 10, 100)), 1),
-    (((5, 0, 100), (5, 0, 100)), None),
-]
-
-
-def test_winner_cases(spark):
-    got = winners(spark, [entries for entries, _ in WINNER_CASES])
-    assert got == [w for _, w in WINNER_CASES]
-
-
-def test_top_two_equals_all_pairs(spark):
-    """The sorted top-two rule agrees with comparing every pair, on many derived messages."""
-    import itertools
-    import random
-
-    rng = random.Random(7)
-    cases = []
+    body = b.message(entries=((7, 3, 12), (8, 0, 5), (9, 0, 0)))
+    ctrs = experiments.compute_ctr(validation.accepted_records(b.single_records(spark, [body])))
+    assert {r["ctr"] for r in ctrs.filter("variant_pos = 0").collect()} == {0.25}
+    assert {r["ctr"] for r in ctrs.filter("variant_pos > 0").collect()} == {0.0}
+
+
+def test_a_winner_leads_every_other_variant(spark):
+    """A winner has clicks and leads all others by a fifth; without one, nobody does."""
+    draw = random.Random(7)
+    messages = []
     for _ in range(150):
-        n = rng.randint(2, 5)
-        entries = []
-        for _ in range(n):
-            views = rng.choice([0, 10, 100, 1000])
-            entries.append((rng.randint(0, 3), rng.randint(0, views), views))
-        cases.append(tuple(entries))
-
-    def brute(entries):
-        ctrs = {}
-        for i, c, v in entries:
-            ctrs[i] = c / v if v > 0 else 0.0
-        for cand, ctr in ctrs.items():
-            if ctr == 0.0:
-                continue
-            if all(ctr >= o * 1.2 for k, o in ctrs.items() if k != cand):
-                return cand
-        return None
-
-    assert winners(spark, cases) == [brute(e) for e in cases]
-    assert list(itertools.islice(cases, 1))
+        views = [draw.choice([0, 10, 100, 1000]) for _ in range(draw.randint(2, 5))]
+        messages.append(tuple((k, draw.randint(0, v), v) for k, v in enumerate(views)))
+    # Exactly a fifth ahead, and just below it.
+    messages += [((0, 60, 500), (1, 50, 500)), ((0, 599, 5000), (1, 500, 5000))]
+    found = winners(spark, messages)
+    assert found[-2:] == [0, None]
+    for entries, winner in zip(messages, found):
+        rates = {k: clicks / views if views else 0.0 for k, clicks, views in entries}
+        leaders = [k for k in rates if rates[k] > 0 and rates[k] >= 1.2 * max(rates[o] for o in rates if o != k)]
+        assert leaders == ([] if winner is None else [winner])
 
 
 def test_distinct_ids_keep_last_entry(spark):

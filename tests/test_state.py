@@ -10,9 +10,9 @@ from tests import builders as b
 
 X = "100:::headline:::1"
 Y = "200:::headline:::1"
-MSG1 = b.message(X, ((0, 120, 5464), (1, 160, 5470), (2, 170, 5468)), msg_timestamp="2025-01-08 10:09:13")
-MSG2 = b.message(X, ((0, 320, 10464), (1, 260, 10472), (2, 209, 10468)), msg_timestamp="2025-01-08 10:19:13")
-MSG3 = b.message(Y, ((0, 400, 20000), (1, 403, 20001)), msg_timestamp="2025-01-12 22:19:13")
+MSG1 = b.message(X, ((0, 30, 1000), (1, 33, 1000), (2, 35, 1100)), msg_timestamp="2024-05-02 08:00:00")
+MSG2 = b.message(X, ((0, 90, 2000), (1, 60, 2000), (2, 50, 2000)), msg_timestamp="2024-05-02 08:10:00")
+MSG3 = b.message(Y, ((0, 80, 4000), (1, 82, 4000)), msg_timestamp="2024-05-03 09:00:00")
 
 
 def merge(spark, bodies):
@@ -26,8 +26,8 @@ def test_three_message_sequence(spark):
     assert res[X]["winner_variant"] == 0 and res[Y]["winner_variant"] is None
     snaps = {(r["test_id"], r["variant_id"]): r for r in snapshots.collect()}
     assert len(snaps) == 5
-    assert [snaps[(X, i)]["ctr"] for i in range(3)] == [Decimal("0.030581"), Decimal("0.024828"), Decimal("0.019966")]
-    assert [snaps[(Y, i)]["ctr"] for i in range(2)] == [Decimal("0.020000"), Decimal("0.020149")]
+    assert [snaps[(X, i)]["ctr"] for i in range(3)] == [Decimal("0.045000"), Decimal("0.030000"), Decimal("0.025000")]
+    assert [snaps[(Y, i)]["ctr"] for i in range(2)] == [Decimal("0.020000"), Decimal("0.020500")]
     # created_at is the first write, updated_at the latest.
     assert res[X]["created_at"] < res[X]["updated_at"]
     assert len({r["id"] for r in snaps.values()}) == 5
@@ -38,16 +38,16 @@ def test_late_message_overwrites_newer(spark):
     res = {r["test_id"]: r for r in results.collect()}
     assert res[X]["winner_variant"] is None
     snaps = {(r["test_id"], r["variant_id"]): r for r in snapshots.collect()}
-    assert snaps[(X, 0)]["impressions"] == 5464
+    assert snaps[(X, 0)]["impressions"] == 1000
 
 
 def test_omitted_variant_keeps_old_row_and_first_seen(spark):
-    later = b.message(X, ((0, 330, 11000), (1, 270, 11000)), msg_timestamp="2025-01-08 10:29:13")
+    later = b.message(X, ((0, 330, 11000), (1, 270, 11000)), msg_timestamp="2024-05-02 08:20:00")
     _, first_snaps = merge(spark, [MSG1])
     _, snaps = merge(spark, [MSG1, later])
     first = {r["variant_id"]: r for r in first_snaps.collect()}
     after = {r["variant_id"]: r for r in snaps.collect()}
-    assert after[2]["impressions"] == 5468
+    assert after[2]["impressions"] == 1100
     assert after[0]["impressions"] == 11000
     assert all(after[i]["recorded_at"] == first[i]["recorded_at"] for i in range(3))
 

@@ -20,26 +20,16 @@ def codes(spark, bodies):
     return [e for e, _ in first_errors(spark, bodies)]
 
 
-def test_parser_cases(spark):
-    no_test_id = {"variants": b.variants((0, 10, 100), (1, 8, 100))}
-    bodies = [
-        b.message(entries=((0, 100, 1000), (1, 80, 1000))),
-        "this is not json",
-        no_test_id,
-        b.message(entries=((0, 10, 100),)),
-        b.message(entries=((0, 100, 50), (1, 10, 100))),
-        b.message(entries=((0, 5, -10), (1, 10, 100))),
-        b.message(entries=((0, 120, 5464), (1, 160, 5470))),
-    ]
-    assert codes(spark, bodies) == [
-        None,
-        "invalid_json",
-        "missing_test_id",
-        "too_few_variants",
-        "clicks_exceed_views",
-        "negative_counter",
-        None,
-    ]
+def test_each_rule_has_its_code(spark):
+    fine = ((3, 7, 70), (4, 0, 0))
+    cases = {
+        "negative_counter": b.message(entries=(*fine, (5, -1, 9))),
+        "clicks_exceed_views": b.message(entries=(*fine, (5, 10, 9))),
+        "too_few_variants": b.message(entries=fine[:1]),
+        "missing_test_id": {"variants": b.variants(*fine)},
+        "invalid_json": "{\"test_id\": ",
+    }
+    assert codes(spark, [*cases.values(), b.message(entries=fine)]) == [*cases, None]
 
 
 def test_record_without_sns_is_malformed(spark):
