@@ -11,6 +11,7 @@ of its length.
 from __future__ import annotations
 
 import bisect
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -30,34 +31,46 @@ END_ID = 1
 
 
 class WordTokenizer:
-    """Token ids of texts, each distinct word encoded once.
+    """Token ids of texts, with a table of words encoded before.
 
     For vocabularies whose tokens never span white space and whose word
-    splitting drops it: the ids of a text are then those of its words.
+    splitting drops it: the ids of a text are then those of its words. Once
+    the table holds ``most_words``, only words met again since they came stay.
     """
 
-    def __init__(self, path: str, most_words: int = 200_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
-        self._clear()
-
-    def _clear(self) -> None:
         self.known = np.zeros(0, np.uint64)
+        self.again = np.zeros(0, bool)
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _forget(self) -> None:
+        """Keep words met again, or nothing if they alone fill half the table."""
+        kept = np.flatnonzero(self.again)
+        if 2 * len(kept) > self.most_words:
+            kept = kept[:0]
+        self.ids, self.starts = gather(self.ids, self.starts[kept], np.diff(self.starts)[kept])
+        self.known = self.known[kept]
+        self.again = np.zeros(len(kept), bool)
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Add words, given by ascending hash, to the table sorted by hash."""
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = [x.ids for x in encoded]
+        ids = []
+        for at in range(0, len(words), 10_000):
+            # What the tokenizer returns for a word is far larger than its ids.
+            encoded = self.tokenizer.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False)
+            ids += [x.ids for x in encoded]
         lengths = np.concatenate([np.diff(self.starts), [len(x) for x in ids]]).astype(np.int64)
         starts = np.concatenate([self.starts[:-1], len(self.ids) + np.cumsum([0, *map(len, ids)])[:-1]])
         flat = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32)])
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         self.known = known[order]
+        self.again = np.concatenate([self.again, np.zeros(len(hashes), bool)])[order]
         self.ids, self.starts = gather(flat, starts[order], lengths[order])
 
     def encode(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +79,12 @@ class WordTokenizer:
         hashes = ta.span_hashes(raw, starts, ends)
         distinct, sample, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > self.most_words:
-            self._clear()
-        new = ~np.isin(distinct, self.known, assume_unique=True)
+            self._forget()
+        places = np.searchsorted(self.known, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = places < len(self.known)
+        new[inside] = self.known[places[inside]] != distinct[inside]
+        self.again[places[~new]] = True
         if new.any():
             spans = zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())
             self._learn(distinct[new], [raw[a:b].tobytes().decode() for a, b in spans])
@@ -79,6 +96,12 @@ class WordTokenizer:
         return ids, np.concatenate([[0], closes + np.arange(1, len(offsets))])
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slices ``values[start:start + length]`` behind each other, and their offsets."""
     offsets = np.zeros(len(lengths) + 1, dtype=np.int64)
@@ -95,7 +118,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) ->
     ta.small_batches(docs.sparkSession)
 
     def run(batches) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -152,6 +154,40 @@ def test_packing_plan_uses_every_piece_once():
     assert least <= sum(times for _, times in plan) <= least + 1
 
 
+def test_packed_documents_hold_all_tokens(docs, rows, nothing):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    expected = []
+    for name, text, *_ in rows:
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+        for piece, start in enumerate(range(0, len(ids), 256)):
+            part = ids[start : start + 256]
+            expected.append((name, piece, start, len(part), zlib.crc32(np.array(part, "<u4").tobytes())))
+    packed = packing.packed_documents(docs, path, 256).collect()
+    assert sorted((tuple(r)[:5] for r in packed), key=repr) == sorted(expected, key=repr)
+    ends = {}
+    for row in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert row.offset == ends.get(row.sequence_id, 0)
+        ends[row.sequence_id] = row.offset + row.length
+    assert max(ends.values()) <= 256
+    assert packing.packed_documents(nothing, path).count() == 0
+
+
+def test_tokenizer_forgets_rare_words(rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    small, large = packing.WordTokenizer(path, most_words=100), packing.WordTokenizer(path)
+    texts = [text or "" for _, text, *_ in rows]
+    for at in range(0, len(texts), 4):
+        raw = [text.encode() for text in texts[at : at + 4]]
+        offsets = np.cumsum([0, *map(len, raw)])
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        for a, b in zip(small.encode(data, offsets), large.encode(data, offsets)):
+            assert a.tolist() == b.tolist()
+    assert len(small.known) < len(large.known)
+
+
 def test_licenses(spark, nothing):
     texts = [(0, "Licensed under the Apache License, Version 2.0", "", 0), (1, None, "", 0), (2, "no CC-BY-ish, but cc by", "", 0)]
     found = {r.id: r for r in licenses.license_scan(spark.createDataFrame(texts, SCHEMA)).collect()}
