@@ -65,8 +65,8 @@ def merge_state(
 ) -> tuple[DataFrame, DataFrame]:
     """Both state tables after applying the accepted records in ``decided``.
 
-    Incremental merges (rounds, micro-batches) pass ``prior_first=False`` so
-    stored rows keep their place in arrival order (see state.write_order).
+    Micro-batches pass ``prior_first=False`` so stored rows keep their place
+    in arrival order (see state.write_order).
     """
     return (
         state.upsert_results(prior_results, state.result_rows(decided), prior_first),
@@ -126,34 +126,43 @@ def evaluate_deliveries(
     return RunOutputs(location, version, tag)
 
 
-def delivery_rounds(deliveries: DataFrame, rounds: int = 10, partitions: int | None = None) -> DataFrame:
+def delivery_rounds(
+    deliveries: DataFrame, location: str, rounds: int = 10, partitions: int | None = None
+) -> DataFrame:
     """Adds ``round`` (1..rounds) from each delivery's rank by arrival_seq.
 
-    The rank is computed without a global single-task window: deliveries are
-    range-partitioned by arrival_seq, each range is numbered by a window
-    within it, and the sizes of earlier ranges are added as an offset. Only
-    one count per range reaches the driver. ``partitions`` defaults to the
-    session's shuffle partitions, so ranges grow in number with the cluster.
+    The ranks come from ranges of arrival_seq, stored once at ``location``:
+    ranges computed twice can have different bounds. Only the size of each
+    range and the first arrival_seq of each round reach Spark's driver; the
+    deliveries themselves are then compared with those and never shuffled.
+    Deliveries with the same arrival_seq are in the same round, those without
+    one in the first. ``partitions`` defaults to the session's shuffle
+    partitions, so ranges grow in number with the cluster.
     """
+    spark = deliveries.sparkSession
     if partitions is None:
-        partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = deliveries.repartitionByRange(partitions, "arrival_seq").withColumn(
-        "_range", F.spark_partition_id()
-    )
-    sizes = ranged.groupBy("_range").count().collect()
-    offsets, running = {}, 0
-    for row in sorted(sizes, key=lambda r: r["_range"]):
-        offsets[row["_range"]] = running
-        running += row["count"]
-    total = running
-    offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))]) if offsets else None
-    within = Window.partitionBy("_range").orderBy("arrival_seq")
-    ranked = ranged.withColumn(
-        "_rank", (F.row_number().over(within) - 1) + (offset_map[F.col("_range")] if offset_map is not None else F.lit(0))
-    )
-    return ranked.withColumn(
-        "round", (F.floor(F.col("_rank") * rounds / F.lit(max(total, 1))) + 1).cast("int")
-    ).drop("_range", "_rank")
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = deliveries.select("arrival_seq").repartitionByRange(partitions, "arrival_seq")
+    ranged.withColumn("part", F.spark_partition_id()).write.mode("overwrite").parquet(location)
+    order = spark.read.parquet(location)
+
+    sizes = sorted(order.groupBy("part").count().collect())
+    total = sum(size for _, size in sizes)
+    # Round r + 1 starts at the first rank with rounds * rank >= r * total.
+    ranks = [-(-r * total // rounds) for r in range(1, rounds)]
+    places, before = [], 0
+    for part, size in sizes:
+        places += [(part, rank - before + 1) for rank in ranks if before <= rank < before + size]
+        before += size
+    if not places:
+        return deliveries.withColumn("round", F.lit(1))
+    within = Window.partitionBy("part").orderBy("arrival_seq")
+    wanted = F.struct("part", "place").isin([F.struct(F.lit(part), F.lit(place)) for part, place in set(places)])
+    numbered = order.filter(F.col("part").isin([part for part, _ in places])).withColumn("place", F.row_number().over(within))
+    found = {(row["part"], row["place"]): row["arrival_seq"] for row in numbered.filter(wanted).collect()}
+    starts = [found[place] for place in places]
+    passed = [F.coalesce((F.col("arrival_seq") >= start).cast("int"), F.lit(0)) for start in starts if start is not None]
+    return deliveries.withColumn("round", sum(passed, F.lit(1)))
 
 
 def incremental_upsert(
@@ -173,7 +182,9 @@ def incremental_upsert(
     with a winner and snapshot rows after the round.
     """
     log_path = f"{location}/log"
-    with_round = evaluate_records(delivery_rounds(deliveries, rounds), threshold, keep=("round",))
+    with_round = evaluate_records(
+        delivery_rounds(deliveries, f"{location}/arrival_order", rounds), threshold, keep=("round",)
+    )
     with_round.write.mode("overwrite").partitionBy("round").parquet(log_path)
 
     state_store.save_state(spark, location, prior_results, prior_snapshots, tag="round=0")
@@ -181,7 +192,7 @@ def incremental_upsert(
     for r in range(1, rounds + 1):
         results, snapshots = state_store.read_state(spark, location)
         batch = spark.read.parquet(log_path).filter(F.col("round") == r)
-        new_results, new_snapshots = merge_state(results, snapshots, accepted_from_log(batch), prior_first=False)
+        new_results, new_snapshots = merge_state(results, snapshots, accepted_from_log(batch))
         version = state_store.save_state(spark, location, new_results, new_snapshots, tag=f"round={r}")
         stored_results, stored_snapshots = state_store.read_state(spark, location, version)
         touched = accepted_from_log(batch).select(F.col("test_id").alias("t"), F.lit(None).cast("long").alias("w"))

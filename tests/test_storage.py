@@ -112,3 +112,33 @@ def test_incremental_rounds_end_at_full_merge(spark, scratch_dir):
     want_r, want_s = jobs.merge_state(prior_r, prior_s, experiments.decided_records(deliveries))
     assert rows(final_r) == rows(want_r) and rows(final_s) == rows(want_s)
     assert summary[-1]["tests"] == want_r.count() and summary[-1]["snapshots"] == want_s.count()
+
+
+@pytest.mark.parametrize("partitions", [1, 8, 16])
+def test_rounds_follow_exact_ranks(spark, scratch_dir, partitions):
+    deliveries = tables.read_deliveries(spark, table_folder("sf0.1"))
+    found = jobs.delivery_rounds(deliveries, os.path.join(scratch_dir, "order"), partitions=partitions)
+    by_arrival = sorted((r["arrival_seq"], r["round"]) for r in found.select("arrival_seq", "round").collect())
+    assert [r for _, r in by_arrival] == [10 * rank // len(by_arrival) + 1 for rank in range(len(by_arrival))]
+
+
+def test_rounds_of_few_deliveries(spark, scratch_dir):
+    # Ranks 0 to 3 of four would be rounds 1, 3, 6 and 8; equal arrivals share the later one.
+    for seqs, want in [([], []), ([5], [1]), ([None, 7, 7, 9], [1, 6, 6, 8])]:
+        df = spark.createDataFrame([(s,) for s in seqs], "arrival_seq bigint")
+        found = jobs.delivery_rounds(df, os.path.join(scratch_dir, f"few-{len(seqs)}"), partitions=3)
+        assert [r["round"] for r in found.orderBy("arrival_seq").collect()] == want
+
+
+def test_rounds_put_stored_rows_first(spark, scratch_dir):
+    """A stored row with a high arrival_seq still gives way to every delivery."""
+    folder = table_folder("sf0.001")
+    deliveries = tables.read_deliveries(spark, folder)
+    late = F.lit(10**12).cast("bigint")
+    prior_r = tables.read_results(spark, folder).withColumn("arrival_seq", late)
+    prior_s = tables.read_snapshots(spark, folder).withColumn("arrival_seq", late)
+    location = os.path.join(scratch_dir, "late-seeds")
+    jobs.incremental_upsert(spark, deliveries, prior_r, prior_s, location, rounds=2)
+    want_r, want_s = jobs.merge_state(prior_r, prior_s, experiments.decided_records(deliveries))
+    final_r, final_s = state_store.read_state(spark, location)
+    assert rows(final_r) == rows(want_r) and rows(final_s) == rows(want_s)
