@@ -38,7 +38,10 @@ def commits(spark: SparkSession, location: str) -> DataFrame | None:
     """The commit log, or None when nothing was ever committed here."""
     try:
         return spark.read.schema(COMMITS_SCHEMA).parquet(_path(location, "_commits"))
-    except AnalysisException:
+    except AnalysisException as problem:
+        # Any other error must not pass for an empty log: the next save would start at version 0 again.
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

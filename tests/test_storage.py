@@ -6,6 +6,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clickstats import schemas
@@ -45,6 +46,13 @@ def test_failed_save_keeps_previous_version(spark, scratch_dir):
     assert rows(state_store.read_state(spark, location, again)[1]) == rows(state_store.read_state(spark, location, first)[1])
 
 
+def test_unreadable_commit_log_is_not_an_empty_one(spark, scratch_dir, monkeypatch):
+    assert state_store.current_version(spark, os.path.join(scratch_dir, "nothing")) is None
+    monkeypatch.setattr(state_store, "COMMITS_SCHEMA", "version no_such_type")
+    with pytest.raises(AnalysisException):
+        state_store.current_version(spark, scratch_dir)
+
+
 def test_jdbc_round_trip(spark):
     folder = table_folder("sf0.001")
     results, snapshots = tables.read_results(spark, folder), tables.read_snapshots(spark, folder)
