@@ -8,8 +8,9 @@ between them is too small, or if all their documents are connected already.
 One tree cannot hold a large corpus, so documents are first sorted into
 families that no link leaves: minimum hashes bring possible partners together,
 and sketches of them keep apart what only shares a passage. A family too large
-for one tree is dealt over several. A second round then compares what these
-trees left unconnected with all of the family.
+for one tree is dealt into blocks of about one size of set, with a tree each. A
+second round then compares what these trees left unconnected with all of the
+family, one pair of blocks in each tree.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -175,9 +176,12 @@ def families(sketches: DataFrame) -> DataFrame:
 class SignatureTree:
     """Documents of one group, in order of size, below nodes of ``FAN_OUT`` children each."""
 
-    def __init__(self, sets: list[np.ndarray], settled: list[int], percent: int):
-        order = sorted(range(len(sets)), key=lambda k: len(sets[k]))
+    def __init__(self, sets: list[np.ndarray], settled: list[int], percent: int, sides: list[int] | None = None):
+        sides = sides or [0] * len(sets)
+        order = sorted(range(len(sets)), key=lambda k: (sides[k], len(sets[k])))
         self.order = order
+        # Where two sides meet, only pairs across them are compared.
+        self.sides = [sides[k] for k in order]
         self.sets = [sets[k] for k in order]
         self.percent = percent
         # Documents with one parent are connected; the parents are kept flat.
@@ -185,12 +189,14 @@ class SignatureTree:
         self.links: list[tuple[int, int]] = []
         sizes = np.array([len(s) for s in self.sets])
         width = 1 << max(6, int(4 * sizes.max() - 1).bit_length())
-        bits = np.zeros((len(sets), min(width, 1 << 15)), dtype=bool)
+        width = min(width, 1 << 15)
+        maps = np.empty((len(sets), width // 64), dtype=np.uint64)
         for k, own in enumerate(self.sets):
-            bits[k, (own & np.uint64(bits.shape[1] - 1)).astype(np.int64)] = True
+            bits = np.zeros(width, dtype=bool)
+            bits[(own & np.uint64(width - 1)).astype(np.int64)] = True
+            maps[k] = np.packbits(bits).view(np.uint64)
         # Shingles that share a bit with another one of the same set.
-        spare = sizes - bits.sum(axis=1)
-        maps = np.packbits(bits, axis=1).view(np.uint64)
+        spare = sizes - np.bitwise_count(maps).sum(axis=1).astype(np.int64)
         self.levels = [(maps, sizes, sizes, spare)]
         while len(self.levels[-1][0]) > 1:
             maps, low, high, spare = self.levels[-1]
@@ -235,6 +241,11 @@ class SignatureTree:
         ends = self.group[a * span : (a + 1) * span], self.group[b * span : (b + 1) * span]
         return bool((ends[0] == ends[0][0]).all() and (ends[1] == ends[0][0]).all())
 
+    def one_sided(self, level: int, a: int, b: int) -> bool:
+        span = FAN_OUT**level
+        last = min((b + 1) * span, len(self.sides)) - 1
+        return self.sides[0] != self.sides[-1] and self.sides[a * span] == self.sides[last]
+
     def join(self) -> list[tuple[int, int]]:
         """Links that connect all similar documents (one way to reach each, not all pairs)."""
         count = len(self.sets)
@@ -246,7 +257,7 @@ class SignatureTree:
         while todo:
             level, a, b = todo.pop()
             if a != b or level:
-                if self.connected(level, a, b):
+                if self.one_sided(level, a, b) or self.connected(level, a, b):
                     continue
             if not level:
                 if a != b:
@@ -264,38 +275,86 @@ class SignatureTree:
 
 
 def tree_links(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) within each (family, tree) of rows with node, settled (its component so far) and text."""
+    """Links (a, b) within each (family, tree) of rows with node, settled (its component so far), side and text."""
 
-    def finish(nodes, settled, sets):
-        links = SignatureTree(sets, settled, percent).join() if len(nodes) > 1 else []
+    def finish(nodes, settled, sides, sets):
+        links = SignatureTree(sets, settled, percent, sides).join() if len(nodes) > 1 else []
         return [(nodes[a], nodes[b]) for a, b in links]
 
     def run(batches):
-        held, nodes, settled, sets = None, [], [], []
+        held, nodes, settled, sides, sets = None, [], [], [], []
         for batch in batches:
             raw, offsets = ta.text_bytes(batch["text"])
-            keys = zip(*(batch[c].to_pylist() for c in ("family", "tree", "node", "settled")))
+            keys = zip(*(batch[c].to_pylist() for c in ("family", "tree", "node", "settled", "side")))
             links = []
             for low, high in ta.text_slices(offsets):
                 part = offsets[low : high + 1]
                 found, at = shingles(raw[part[0] : part[-1]], part - part[0], size)
                 for k in range(high - low):
-                    family, tree, node, component = next(keys)
+                    family, tree, node, component, side = next(keys)
                     if (family, tree) != held:
-                        links += finish(nodes, settled, sets)
-                        held, nodes, settled, sets = (family, tree), [], [], []
+                        links += finish(nodes, settled, sides, sets)
+                        held, nodes, settled, sides, sets = (family, tree), [], [], [], []
                     nodes.append(node)
                     settled.append(component)
+                    sides.append(side)
                     sets.append(found[at[k] : at[k + 1]].copy())
             if links:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
-        if links := finish(nodes, settled, sets):
+        if links := finish(nodes, settled, sides, sets):
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
 
-    rows = members.select("family", "tree", "node", "settled", "text").repartition("family", "tree")
+    rows = members.select("family", "tree", "node", "settled", "side", "text").repartition("family", "tree")
     return rows.sortWithinPartitions("family", "tree", "node").mapInArrow(run, "a bigint, b bigint")
 
 
+def in_blocks(members: DataFrame, percent: int, rest: Column) -> tuple[DataFrame, DataFrame]:
+    """``members`` with a ``block`` (grade, rest, number) of about ``TREE_SHINGLES`` at most, and all (family, block).
+
+    Sets that link are of the same grade or of neighbouring ones.
+    """
+    step = 1e-9 - math.log(percent / 100)
+    graded = members.withColumns({"grade": F.floor(F.log("n") / step), "rest": rest})
+    keys = ["family", "grade", "rest"]
+    amounts = graded.groupBy(*keys).agg(F.ceil(F.sum("n") / TREE_SHINGLES).alias("blocks"))
+    number = F.pmod(F.xxhash64("node"), "blocks")
+    dealt = graded.join(F.broadcast(amounts), keys).withColumn("block", F.struct("grade", "rest", number.alias("number")))
+    numbers = amounts.withColumn("number", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    return dealt.drop("grade", "rest", "blocks"), numbers.select("family", F.struct("grade", "rest", "number").alias("block"))
+
+
+def _may_link(a: str, b: str) -> Column:
+    return F.abs(F.col(f"{a}.grade") - F.col(f"{b}.grade")) <= 1
+
+
+def first_trees(large: DataFrame, percent: int) -> DataFrame:
+    """One tree for each block of the large families, and in all of them a few members that tie dense groups together."""
+    dealt, blocks = in_blocks(large, percent, F.lit(True))
+    few = dealt.filter(F.pmod(F.xxhash64("node", F.lit(1)), F.col("trees") * FAN_OUT) == 0)
+    guests = few.join(blocks.withColumnRenamed("block", "host"), "family").filter(_may_link("block", "host"))
+    guests = guests.filter("block != host").drop("block").withColumnRenamed("host", "block")
+    rows = dealt.unionByName(guests)
+    return rows.select("family", F.col("block").cast("string").alias("tree"), "node", F.col("node").alias("settled"), F.lit(0).alias("side"), "text")
+
+
+def second_trees(large: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """One tree for each pair of blocks that may hold links not found yet.
+
+    The largest component of a family needs no comparison within itself.
+    """
+    settled = large.join(found, "node", "left").withColumn("settled", F.coalesce("component", "node"))
+    largest = settled.groupBy("family", "settled").count().groupBy("family")
+    largest = largest.agg(F.max_by("settled", F.struct("count", "settled")).alias("largest"))
+    settled = settled.join(F.broadcast(largest), "family")
+    dealt, blocks = in_blocks(settled, percent, F.col("settled") != F.col("largest"))
+    pairs = blocks.withColumnRenamed("block", "a").join(blocks.withColumnRenamed("block", "b"), "family")
+    pairs = pairs.filter(_may_link("a", "b") & (F.col("a.rest") | F.col("b.rest")) & (F.col("a") <= F.col("b")))
+    tree = F.concat(F.col("a").cast("string"), F.col("b").cast("string"))
+    pairs = pairs.select("family", "a", tree.alias("tree"), F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    pairs = pairs.select("family", "tree", "block", (F.col("block") != F.col("a")).cast("int").alias("side"))
+    return dealt.join(pairs, ["family", "block"]).select("family", "tree", "node", "settled", "side", "text")
+
+
 def near_copies(
     docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -317,22 +376,18 @@ def near_copies(
     family = sets.select("node", "n").join(family, "node")
     trees = family.groupBy("family").agg(F.ceil(F.sum("n") / TREE_SHINGLES).alias("trees"))
     texts = docs.select(F.xxhash64(id_column, text_column).alias("node"), F.col(text_column).alias("text"))
-    members = stored(texts.join(family.join(trees, "family").select("node", "family", "trees"), "node"), "family-texts")
+    family = family.join(trees, "family").select("node", "n", "family", "trees")
+    members = stored(texts.join(family, "node"), "family-texts")
 
-    own = F.pmod(F.xxhash64("node"), "trees")
-    links = stored(tree_links(members.withColumns({"tree": own, "settled": F.col("node")}), size, percent), "tree-links")
-    found = stored(components(links), "tree-components")
+    whole = {"tree": F.lit(""), "settled": F.col("node"), "side": F.lit(0)}
     dealt = members.filter("trees > 1")
-    if dealt.head(1):
-        settled = dealt.join(found, "node", "left").withColumn("settled", F.coalesce("component", "node"))
-        largest = settled.groupBy("family", "settled").count().groupBy("family")
-        largest = largest.agg(F.max_by("settled", F.struct("count", "settled")).alias("largest"))
-        # The largest component stays dealt out; everything else meets all trees of its family.
-        everywhere = F.sequence(F.lit(0).cast("bigint"), F.col("trees") - 1)
-        again = settled.join(largest, "family").withColumn(
-            "tree", F.explode(F.when(F.col("settled") == F.col("largest"), F.array(own)).otherwise(everywhere))
-        )
-        found = stored(components(links.union(tree_links(again, size, percent))), "tree-components")
+    several = bool(dealt.head(1))
+    first = members.filter("trees = 1").withColumns(whole).select("family", "tree", "node", "settled", "side", "text")
+    links = stored(tree_links(first.union(first_trees(dealt, percent)) if several else first, size, percent), "tree-links")
+    found = stored(components(links), "tree-components")
+    if several:
+        again = tree_links(second_trees(dealt, found, percent), size, percent)
+        found = stored(components(links.union(again)), "tree-components")
 
     named = sets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(

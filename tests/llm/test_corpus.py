@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickstats.llm import backoff, chat, decontamination, exact_copies, licenses, near_copies, packing, quality
 from clickstats.llm import repeated_passages, toxicity
@@ -79,6 +80,28 @@ def test_families_too_large_for_one_tree(docs, monkeypatch):
     assert {(r.mark, r.component_id) for r in near_copies.near_copies(docs).collect()} == whole
 
 
+def test_no_tree_holds_a_family_without_links(spark, monkeypatch):
+    draw = random.Random(7)
+    words = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(5000)]
+    frame = " ".join(draw.choices(words, k=80))
+    pages = [f"{frame} {' '.join(draw.choices(words, k=40))}" for _ in range(120)]
+    pages += [f"{page} more" for page in pages[:10]]
+    docs = spark.createDataFrame([(k, page, "", 0) for k, page in enumerate(pages)], SCHEMA)
+    most, link = [], near_copies.tree_links
+
+    def watched(members, size, percent):
+        held = members.groupBy("family", "tree").agg(F.sum(F.size(F.split("text", " "))).alias("words"))
+        most.append(held.agg(F.max("words")).first()[0])
+        return link(members, size, percent)
+
+    monkeypatch.setattr(near_copies, "tree_links", watched)
+    monkeypatch.setattr(near_copies, "TREE_SHINGLES", 2000)
+    found = {r.id: r.component_id for r in near_copies.near_copies(docs).collect()}
+    assert found == {k: k - 120 if k >= 120 else k for k in range(130)}
+    # Two blocks, each a little uneven; all pages together have over 15,000 words.
+    assert len(most) == 2 and max(most) < 3 * 2000
+
+
 def test_exact_copies(docs, rows, nothing):
     groups = {}
     for k, text, *_ in rows:
