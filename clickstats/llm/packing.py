@@ -2,10 +2,11 @@
 
 Only the number of pieces of each length matters for the packing, so the whole
 problem is a table with one count per length, whatever the corpus size. Bin
-completion works on that table: around the largest length left it looks for
-the best filling, by branch and bound, and uses that filling for as many rows
-as the counts allow. Tasks then place each piece by its rank among the pieces
-of its length.
+completion works on that table: a row is filled around the largest length left
+and used as often as the counts allow. The first plan takes the filling with the
+least waste each time. If it has more rows than a lower bound, a search over
+the other fillings looks for plans with fewer. Tasks then place each piece by
+its rank among the pieces of its length.
 """
 
 from __future__ import annotations
@@ -155,31 +156,27 @@ def best_filling(room: int, counts: np.ndarray, lengths: list[int], most_steps:
     steps = 0
     mass = np.cumsum(counts[lengths] * np.array(lengths, dtype=np.int64)).tolist()
 
-    def extend(left: int, top: int, chosen: list[int]) -> bool:
+    def extend(left: int, at: int, chosen: list[int]) -> bool:
         """True once the search is over."""
         nonlocal best, waste, steps
         if left < waste:
-            best, waste = list(chosen), left
-        at = bisect.bisect_right(lengths, min(left, top)) - 1
+            best, waste = chosen, left
+        at = min(at, bisect.bisect_right(lengths, left) - 1)
         while waste and at >= 0 and left - mass[at] < waste:
-            steps += 1
             length = lengths[at]
-            if int(counts[length]) > chosen.count(length):
-                chosen.append(length)
-                if extend(left - length, length, chosen):
+            for amount in range(min(int(counts[length]), left // length), 0, -1):
+                steps += 1
+                if extend(left - amount * length, at - 1, chosen + [length] * amount) or steps > most_steps:
                     return True
-                chosen.pop()
-            if steps > most_steps:
-                return True
             at -= 1
         return not waste
 
-    extend(room, room, [])
+    extend(room, len(lengths) - 1, [])
     return best
 
 
-def plan_rows(counts: np.ndarray, capacity: int = 4096) -> list[tuple[list[int], int]]:
-    """(lengths in one row, number of such rows), using up ``counts`` (pieces per length)."""
+def first_plan(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """A plan that takes the filling with the least waste each time and never goes back."""
     counts = counts.copy()
     lengths = np.flatnonzero(counts).tolist()
     plan = []
@@ -197,6 +194,119 @@ def plan_rows(counts: np.ndarray, capacity: int = 4096) -> list[tuple[list[int],
     return plan
 
 
+def least_rows(counts: np.ndarray, capacity: int) -> int:
+    """Rows that any plan needs: pieces over half a row never share one, and leave room for small ones only."""
+    half = capacity // 2
+    number, mass = np.cumsum(counts), np.cumsum(counts * np.arange(len(counts)))
+    small = np.arange(half + 1)
+    middle = number[capacity - small] - number[half]
+    room = middle * capacity - (mass[capacity - small] - mass[half])
+    rest = mass[half] - np.where(small > 0, mass[small - 1], 0)
+    return int((number[-1] - number[half] + np.maximum(0, -((room - rest) // capacity))).max())
+
+
+class Clock:
+    """Steps left to a search."""
+
+    def __init__(self, steps: int):
+        self.left = steps
+
+    def tick(self, steps: int = 1) -> bool:
+        self.left -= steps
+        return self.left >= 0
+
+
+def fillings(counts: np.ndarray, capacity: int, spare: int, clock: Clock) -> Iterator[tuple[list[int], int, int]]:
+    """(lengths, times, waste of one row) for the undominated rows around the largest piece left.
+
+    All rows together may waste ``spare``. Rows without waste come first, and
+    each as often as possible before any is tried fewer times.
+    """
+    lengths = np.flatnonzero(counts).tolist()
+    mass = np.cumsum(counts[lengths] * np.array(lengths, dtype=np.int64)).tolist()
+
+    def extend(left: int, at: int, chosen: list[int], most: int) -> Iterator[tuple[list[int], int]]:
+        if left <= most:
+            yield chosen, left
+        at = min(at, bisect.bisect_right(lengths, left) - 1)
+        while at >= 0 and left - mass[at] <= most and clock.tick():
+            length = lengths[at]
+            for amount in range(min(int(counts[length]) - chosen.count(length), left // length), 0, -1):
+                if not clock.tick():
+                    return
+                yield from extend(left - amount * length, at - 1, chosen + [length] * amount, most)
+            at -= 1
+
+    def dominated(chosen: list[int], waste: int) -> bool:
+        """Whether a piece left over fits in, or fits in place of a smaller one."""
+        for own in {0, *chosen[1:]}:
+            low, high = bisect.bisect_right(lengths, own), bisect.bisect_right(lengths, own + waste)
+            if any(counts[length] > chosen.count(length) for length in lengths[low:high]):
+                return True
+        return False
+
+    for fewer in (False, True):
+        for most in (0, min(spare, capacity)) if spare else (0,):
+            for chosen, waste in extend(capacity - lengths[-1], len(lengths) - 1, [lengths[-1]], most):
+                if most and (not waste or dominated(chosen, waste)):
+                    continue
+                times = min(int(counts[length]) // chosen.count(length) for length in set(chosen))
+                if waste:
+                    times = min(times, spare // waste)
+                for repeat in range(times - 1, 0, -1) if fewer else (times,):
+                    yield chosen, repeat, waste
+
+
+def plan_within(counts: np.ndarray, capacity: int, rows: int, most_steps: int) -> list[tuple[list[int], int]] | None:
+    """A plan of at most ``rows`` rows, or None if there is none or the steps run out."""
+    counts = counts.copy()
+    spare = rows * capacity - int((counts * np.arange(len(counts))).sum())
+    clock = Clock(most_steps)
+    plan: list[tuple[list[int], int, int]] = []
+    tried = set()
+    open_rows = [fillings(counts, capacity, spare, clock)]
+    while open_rows and clock.tick(100):
+        if len(plan) == len(open_rows):
+            filling, times, waste = plan.pop()
+            np.add.at(counts, filling, times)
+            spare += times * waste
+        choice = next(open_rows[-1], None)
+        if choice is None:
+            open_rows.pop()
+            continue
+        filling, times, waste = choice
+        plan.append(choice)
+        np.subtract.at(counts, filling, times)
+        spare -= times * waste
+        if not counts.any():
+            return [(filling, times) for filling, times, _ in plan]
+        left = np.flatnonzero(counts)
+        state = (left.tobytes(), counts[left].tobytes(), spare)
+        if state not in tried:
+            tried.add(state)
+            open_rows.append(fillings(counts, capacity, spare, clock))
+    return None
+
+
+def plan_rows(counts: np.ndarray, capacity: int = 4096, most_steps: int = 1_000_000) -> list[tuple[list[int], int]]:
+    """(lengths in one row, number of such rows), using up ``counts`` (pieces per length).
+
+    ``most_steps`` bounds the search for each number of rows tried between the
+    lower bound and the best plan so far.
+    """
+    best = first_plan(counts, capacity)
+    low, high = least_rows(counts, capacity), sum(times for _, times in best)
+    aim = low
+    while low < high:
+        found = plan_within(counts, capacity, aim, most_steps)
+        if found:
+            best, high = found, sum(times for _, times in found)
+        else:
+            low = aim + 1
+        aim = (low + high) // 2
+    return best
+
+
 def placements(plan: list[tuple[list[int], int]]) -> dict[int, tuple[np.ndarray, ...]]:
     """Per length: ranks from which a run of rows takes its pieces, the first such row, and the place in it."""
     found: dict[int, list[tuple[int, int, int]]] = {}

@@ -177,6 +177,24 @@ def test_packing_plan_uses_every_piece_once():
     assert least <= sum(times for _, times in plan) <= least + 1
 
 
+def test_packing_plan_of_tiny_pieces():
+    assert packing.plan_rows(np.bincount([1] * 5000, minlength=4097)) == [([1] * 4096, 1), ([1] * 904, 1)]
+
+
+def test_packing_plan_goes_back_on_a_filling():
+    # Three exact rows exist, but the first exact filling around 2130 (1025 and 941) rules them out.
+    for k in (1, 2, 7, 1000):
+        counts = np.zeros(4097, dtype=np.int64)
+        counts[[2130, 1762, 1678, 1025, 941]] = k
+        counts[[1393, 983]] = 2 * k
+        plan = packing.plan_rows(counts)
+        used = np.zeros_like(counts)
+        for filling, times in plan:
+            assert sum(filling) <= 4096
+            np.add.at(used, filling, times)
+        assert (used == counts).all() and sum(times for _, times in plan) == 3 * k
+
+
 def test_packed_documents_hold_all_tokens(docs, rows, nothing):
     from tokenizers import Tokenizer
 
