@@ -1,8 +1,9 @@
 """License notices in texts, found by ordered signature rules.
 
 A rule is a regular expression over a text's words, a label, a priority and
-the keywords that must occur before the expression is tried at all. Rules are
-built from a table of licenses and a table of phrasings. Where detections
+the keyword that must occur before the expression is tried at all. Rules are
+built from a table of licenses and a table of phrasings, from SPDX identifiers,
+and from what well-known license texts and headers say. Where detections
 overlap, one contained in another of the same or a higher priority is dropped.
 """
 
@@ -39,10 +40,10 @@ LICENSES = {
     "bsd-2-clause": ("bsd", "(?:2|two) clause bsd(?: license)?|bsd 2 clause(?: license)?", ""),
     "bsd-3-clause": ("bsd", "(?:3|three) clause bsd(?: license)?|bsd 3 clause(?: license)?", ""),
     "cc-by": ("cc", "cc by|creative commons attribution(?: license)?", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-nc": ("cc", "cc by nc|creative commons attribution noncommercial", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-nc-nd": ("cc", "cc by nc nd", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-nc-sa": ("cc", "cc by nc sa", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-nd": ("cc", "cc by nd", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-nc": ("cc", "cc by nc|creative commons attribution non ?commercial", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-nc-nd": ("cc", "cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-nc-sa": ("cc", "cc by nc sa|creative commons attribution non ?commercial share ?alike", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-nd": ("cc", "cc by nd|creative commons attribution no ?deriv(?:ative)?s", "1.0 2.0 2.5 3.0 4.0"),
     "cc-by-sa": ("cc", "cc by sa|creative commons attribution share ?alike", "1.0 2.0 2.5 3.0 4.0"),
     "cc0": ("cc0", "cc0", "1.0"),
     "cddl": ("development", "common development and distribution license", "1.0 1.1"),
@@ -58,7 +59,7 @@ LICENSES = {
     "mit": ("mit", "mit license", ""),
     "mpl": ("mozilla", "mozilla public license", "1.0 1.1 2.0"),
     "ms-pl": ("microsoft", "microsoft public license", ""),
-    "odbl": ("database", "open (?:data commons )?open database license", "1.0"),
+    "odbl": ("database", "(?:open data commons )?open database license", "1.0"),
     "ofl": ("font", "(?:sil )?open font license", "1.0 1.1"),
     "osl": ("open", "open software license", "1.0 1.1 2.0 2.1 3.0"),
     "psf": ("python", "python software foundation license", "2.0"),
@@ -68,43 +69,72 @@ LICENSES = {
     "zpl": ("zope", "zope public license", "1.1 2.0 2.1"),
 }
 
+# SPDX identifiers that are not the label itself. The plain BSD label has none: its identifiers name the clauses.
+IDENTIFIERS = {"boost": "bsl", "bsd": "", "psf": "psf|python"}
+TAG = "spdx license identifier "
+
+# label: (keyword, words of the license text or of the header that it asks for in source files, versions)
+TEXTS = [
+    ("agpl", "affero", "gnu affero general public license as published by the free software foundation(?: either)?", "3.0"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted", ""),
+    ("bsd-3-clause", "endorse", "neither the names? of (?:[a-z0-9]+ ){1,30}may be used to endorse or promote products", ""),
+    ("boost", "accompanying", "any person or organization obtaining a copy of the software and accompanying documentation", ""),
+    ("gpl", "gnu", "gnu general public license as published by the free software foundation(?: either)?", "1.0 2.0 3.0"),
+    ("isc", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted", ""),
+    ("lgpl", "gnu", "gnu (?:lesser|library) general public license as published by the free software foundation(?: either)?", "2.0 2.1 3.0"),
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation", ""),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", ""),
+    ("wtfpl", "fuck", "do what the fuck you want to public license", "1.0 2.0"),
+    ("zlib", "implied", "this software is provided as is without any express or implied warranty in no event will the authors be held liable", ""),
+]
+
 # What a phrasing puts before the name, its priority, and how sure it makes the detection.
 PHRASINGS = [
     (r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of the )?", 3, 0.95),
-    (r"spdx license identifier ", 3, 1.0),
     ("", 1, 0.7),
 ]
 
 
 class Rule(NamedTuple):
     label: str
-    keywords: tuple[bytes, ...]
+    keyword: bytes
     pattern: re.Pattern
     priority: int
     certainty: float
 
 
 def build_rules() -> list[Rule]:
-    """Each license name, alone and with each of its versions, in each phrasing."""
+    """Each license name, alone and with each of its versions, in each phrasing; each identifier; each license text."""
     rules = []
-    for label, (keyword, name, versions) in LICENSES.items():
-        for before, priority, certainty in PHRASINGS:
-            for version in ["", *versions.split()]:
-                after = ""
-                if version:
-                    major, minor = version.split(".")
-                    number = f" {minor}" if minor != "0" else "(?: 0)?"
-                    after = rf"(?: version| v)? ?v?{major}{number}"
-                lead = before.split(" ")[0] if before.startswith("spdx") else ""
-                rules.append(
-                    Rule(
-                        f"{label}-{version}" if version else label,
-                        tuple(k.encode() for k in (keyword, lead) if k),
-                        re.compile(rf"(?<![^ ]){before}(?:{name}){after}(?![^ ])".encode()),
-                        priority + bool(version),
-                        min(certainty + 0.05 * bool(version), 1.0),
-                    )
+    tags = {label: IDENTIFIERS.get(label, label.replace("-", " ")) for label in LICENSES}
+    # Identifiers that may stand before another one in the same tag.
+    others = rf"(?:(?:{'|'.join(t for t in tags.values() if t)})(?: [0-9]+)*(?: only| or later)? (?:or|and) )*"
+    forms = [
+        (label, keyword, before, name, versions, priority, certainty)
+        for label, (keyword, name, versions) in LICENSES.items()
+        for before, priority, certainty in PHRASINGS
+    ]
+    for label, (_, name, versions) in LICENSES.items():
+        tagged = f"{name}|{tags[label]}" if tags[label] else name
+        forms.append((label, "spdx", TAG + others, tagged, versions, 3, 1.0))
+    forms += [(label, keyword, "", text, versions, 3, 0.95) for label, keyword, text, versions in TEXTS]
+    for label, keyword, before, name, versions, priority, certainty in forms:
+        for version in ["", *versions.split()]:
+            after = ""
+            if version:
+                major, minor = version.split(".")
+                # "2" alone is version 2.0, but not in "2 1".
+                number = f" {minor}" if minor != "0" else "(?: 0|(?! [0-9](?![^ ])))"
+                after = rf"(?: version| v)? ?v?{major}{number}"
+            rules.append(
+                Rule(
+                    f"{label}-{version}" if version else label,
+                    keyword.encode(),
+                    re.compile(rf"(?<![^ ]){before}((?:{name}){after})(?![^ ])".encode()),
+                    priority + bool(version),
+                    min(certainty + 0.05 * bool(version), 1.0),
                 )
+            )
     return sorted(rules, key=lambda r: -r.priority)
 
 
@@ -114,7 +144,7 @@ _BASE = [
     for phrase, label in BASE_PHRASES.items()
 ]
 # A text without any of these has no license notice; each one is in a word that every rule needs.
-_GATES = sorted({keyword for rule in RULES for keyword in rule.keywords[:1]} | {first for _, first, _ in _BASE})
+_GATES = sorted({rule.keyword for rule in RULES} | {first for _, first, _ in _BASE})
 
 
 def detect(words: bytes) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]], float]:
@@ -124,10 +154,11 @@ def detect(words: bytes) -> tuple[list[tuple[int, int, str]], list[tuple[int, in
     certainty = 0.7 if base else 0.0
     present = {k for k in _GATES if k in words}
     for rule in RULES:
-        if rule.keywords[0] in present and all(k in words for k in rule.keywords[1:]):
+        if rule.keyword in present:
             for found in rule.pattern.finditer(words):
-                if not any(low <= found.start() and found.end() <= high for low, high, _ in kept):
-                    kept.append((found.start(), found.end(), rule.label))
+                start, end = found.span(1)
+                if not any(low <= start and end <= high for low, high, _ in kept):
+                    kept.append((start, end, rule.label))
                     certainty = max(certainty, rule.certainty)
     return base, kept, certainty
 

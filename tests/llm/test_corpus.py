@@ -238,6 +238,40 @@ def test_licenses(spark, nothing):
     assert licenses.license_scan(nothing).count() == 0
 
 
+@pytest.mark.parametrize(
+    "notice, label",
+    [
+        *[
+            (f"// SPDX-License-Identifier: {tag}", label)
+            for tag, label in [
+                ("AFL-3.0", "afl-3.0"), ("AGPL-3.0-only", "agpl-3.0"), ("Apache-2.0", "apache-2.0"), ("APSL-2.0", "apsl-2.0"),
+                ("Artistic-2.0", "artistic-2.0"), ("BSL-1.0", "boost-1.0"), ("BSD-2-Clause", "bsd-2-clause"),
+                ("BSD-3-Clause", "bsd-3-clause"), ("CC-BY-4.0", "cc-by,cc-by-4.0"), ("CC-BY-NC-4.0", "cc-by,cc-by-nc-4.0"),
+                ("CC-BY-NC-ND-4.0", "cc-by,cc-by-nc-nd-4.0"), ("CC-BY-NC-SA-4.0", "cc-by,cc-by-nc-sa-4.0"),
+                ("CC-BY-ND-4.0", "cc-by,cc-by-nd-4.0"), ("CC-BY-SA-4.0", "cc-by,cc-by-sa-4.0"), ("CC0-1.0", "cc0-1.0"),
+                ("CDDL-1.0", "cddl-1.0"), ("CECILL-2.1", "cecill-2.1"), ("CPL-1.0", "cpl-1.0"), ("EPL-2.0", "epl-2.0"),
+                ("EUPL-1.2", "eupl-1.2"), ("GFDL-1.3-or-later", "gfdl-1.3"), ("GPL-3.0-only", "gpl-3.0"), ("ISC", "isc"),
+                ("LGPL-2.1-or-later", "lgpl-2.1"), ("LPPL-1.2", "lppl-1.2"), ("MIT", "mit"), ("MPL-2.0", "mpl-2.0"),
+                ("MS-PL", "ms-pl"), ("ODbL-1.0", "odbl-1.0"), ("OFL-1.1", "ofl-1.1"), ("OSL-3.0", "osl-3.0"), ("PSF-2.0", "psf-2.0"),
+                ("Unlicense", "unlicense"), ("WTFPL", "wtfpl"), ("Zlib", "zlib"), ("ZPL-2.1", "zpl-2.1"),
+                ("(MIT OR Apache-2.0)", "apache-2.0,mit"), ("GPL-2.0-or-later AND ISC", "gpl-2.0,isc"),
+            ]
+        ],
+        ("made available under the Open Database License", "odbl"),
+        ("Open Data Commons Open Database License v1.0", "odbl-1.0"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that", "bsd"),
+        ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products", "bsd-3-clause"),
+        ("GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "lgpl-2.1"),
+        ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ],
+)
+def test_license_notices(notice, label):
+    base, ruled, certainty = licenses.detect(" ".join(re.findall("[a-z0-9]+", notice.lower())).encode())
+    assert ",".join(sorted({found for *_, found in base + ruled})) == label and certainty >= 0.7
+
+
 def test_chat_text_reads_back(spark):
     # Made-up chat turns with control strings in them.
     events = [
