@@ -20,6 +20,9 @@ NUMBER_KINDS = ("BIGINT", "DOUBLE", "FLOAT", "DECIMAL", "INT", "SMALLINT", "TINY
 # ASCII digits only.
 INTEGER_TEXT = r"^[\s\x1C-\x1F\x85\p{Z}]*([+-]?[0-9]+)[\s\x1C-\x1F\x85\p{Z}]*\z"
 
+# Bytes of JSON text below which its variant stays far from the size limit.
+LONG_TEXT = 16 << 20
+
 
 def parse_strict_json(text: Column) -> Column:
     """Variant of ``text`` when it holds exactly one strict JSON value, else NULL."""
@@ -32,6 +35,23 @@ def parse_strict_json(text: Column) -> Column:
     return F.when(single & as_member.isNotNull(), F.try_variant_get(as_element, "$[0]", "variant"))
 
 
+def listed_values(text: Column, name: str) -> Column:
+    """The list at key ``name`` of a strict JSON object, as an array of variants; NULL without one.
+
+    One variant holds 128 MiB at most, and a longer text parses to NULL. Texts
+    that may be that large are read one list element at a time.
+    """
+    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    holder = f"struct<`{name}`: array<variant>>"
+    as_element = F.from_json(F.concat(F.lit('{"k":['), text, F.lit("]}")), f"struct<k: array<{holder}>>", strict)["k"]
+    as_member = F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), f"struct<k: {holder}>", strict)["k"]
+    one_by_one = F.when((F.size(as_element) == 1) & as_member[name].isNotNull(), F.get(as_element, F.lit(0))[name])
+    return F.coalesce(
+        F.try_variant_get(parse_strict_json(text), f"$.{name}", "array<variant>"),
+        F.when(F.octet_length(text) > LONG_TEXT, one_by_one),
+    )
+
+
 def json_kind(value: Column) -> Column:
     """OBJECT, ARRAY, STRING, BOOLEAN, VOID (JSON null) or a number kind; NULL when absent."""
     kind = F.regexp_extract(F.schema_of_variant(value), r"^([A-Z]+)", 1)

@@ -27,16 +27,13 @@ from clickstats.functions.jsonvalues import (
     integer_reading,
     is_number_kind,
     json_kind,
+    listed_values,
     member,
     parse_strict_json,
 )
 from clickstats.functions.timeparse import parse_message_time
 from clickstats.operators.rows import keep_rows
 
-# Declared shape of a delivery envelope: an object whose Records list holds
-# records of any JSON kind.
-ENVELOPE_RECORDS = "array<variant>"
-
 RECORD_ORDER = ["arrival_seq", "record_pos"]
 
 
@@ -45,8 +42,7 @@ def _records(deliveries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` names further delivery columns to carry along.
     """
-    envelope = parse_strict_json(F.col("envelope"))
-    records = F.try_variant_get(envelope, "$.Records", ENVELOPE_RECORDS)
+    records = listed_values(F.col("envelope"), "Records")
     return deliveries.select(
         "batch_id",
         "arrival_seq",
