@@ -197,8 +197,17 @@ def assess_records(deliveries: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
         F.when(F.col("extract_error").isNull(), F.try_variant_get(F.col("message_v"), "$", "string")).alias("body"),
     )
 
+    return assess_bodies(df, [*base, "record_v"])
+
+
+def assess_bodies(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Message bodies with the outcome of every stage after finding them.
+
+    ``df`` has ``body``, ``extract_error`` (why there is no body) and the
+    ``keep`` columns, which come first in the result (see assess_records).
+    """
     # Stage 2: the body must be exactly one strict JSON value.
-    df = df.select(*base, "record_v", "extract_error", "body", parse_strict_json(F.col("body")).alias("payload"))
+    df = df.select(*keep, "extract_error", "body", parse_strict_json(F.col("body")).alias("payload"))
     df = df.select(
         "*",
         F.when(F.col("body").isNotNull() & F.col("payload").isNull(), F.lit("invalid_json")).alias("decode_error"),
@@ -269,8 +278,7 @@ def assess_records(deliveries: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
         F.coalesce("extract_error", "decode_error", "shape_error", "variant_error", "storage_error").alias("error"),
     ).select("*", F.col("error").isNull().alias("accepted"))
     return df.select(
-        *base,
-        "record_v",
+        *keep,
         "body",
         "extract_error",
         "payload",

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickstats.functions.jsonvalues import parse_strict_json
 from clickstats.operators import outcomes, state
 from clickstats.operators.experiments import WINNER_THRESHOLD, with_winner
 from clickstats.operators.rows import keep_rows
@@ -126,6 +127,41 @@ def evaluate_deliveries(
     return RunOutputs(location, version, tag)
 
 
+def evaluate_envelope_files(
+    spark: SparkSession, folder: str, location: str, threshold: float = WINNER_THRESHOLD
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Decide all records of archived deliveries: files that hold one JSON envelope each.
+
+    Writes and returns the decided records by file and position, the latest
+    result per test (by file name, then position), and the files that gave no
+    records because they cannot be read as an envelope.
+    """
+    # The name is a part of a URI; a plus sign in it stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.text(folder, wholetext=True).select(
+        name.alias("batch_id"),
+        F.lit(0).cast("bigint").alias("arrival_seq"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.col("value").alias("envelope"),
+    )
+    write_log(evaluate_records(files, threshold), f"{location}/log")
+    log = spark.read.parquet(f"{location}/log").withColumnRenamed("batch_id", "file_name")
+
+    values = ["test_name", "evaluated_at", "winner_variant", "raw_payload"]
+    rows = state.result_rows(accepted_from_log(log).withColumnRenamed("file_name", "batch_id"))
+    latest = rows.groupBy("test_id").agg(F.max_by(F.struct(*values), F.struct("batch_id", "record_pos")).alias("last"))
+    latest.select("test_id", "last.*").write.parquet(f"{location}/results")
+
+    # Few files have no records, so only those are parsed again.
+    silent = files.join(log.select(F.col("file_name").alias("batch_id")).distinct(), "batch_id", "left_anti")
+    unreadable = silent.filter(parse_strict_json(F.col("envelope")).isNull())
+    unreadable.select(F.col("batch_id").alias("file_name"), F.octet_length("envelope").alias("bytes")).write.parquet(
+        f"{location}/unreadable"
+    )
+    decided = log.select("file_name", "record_pos", "accepted", "test_id", "error", "winner_variant")
+    return decided, spark.read.parquet(f"{location}/results"), spark.read.parquet(f"{location}/unreadable")
+
+
 def delivery_rounds(
     deliveries: DataFrame, location: str, rounds: int = 10, partitions: int | None = None
 ) -> DataFrame:

@@ -16,12 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstats import schemas
-from clickstats.operators import experiments, history, outcomes, reports, sequences, state, validation
+from clickstats.operators import (
+    attribution,
+    experiments,
+    explanations,
+    history,
+    outcomes,
+    reports,
+    sequences,
+    significance,
+    state,
+    validation,
+)
 from clickstats.plans import jobs
 from clickstats.session import checkpoint_root, configure_session, work_location
-from clickstats.sources import exports, jdbc, state_store, tables
+from clickstats.sources import event_table, exports, jdbc, state_store, tables
 from clickstats.streaming import deliveries as delivery_streams
 from clickstats.streaming import events as event_streams
+from clickstats.streaming import late
 
 AS_OF_CUTOFF = dt.datetime(2025, 2, 15, tzinfo=dt.timezone.utc)
 
@@ -84,6 +96,10 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     return validation.rejected_messages(_deliveries(spark, folder))
 
 
+def explain_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    return explanations.explain_rejections(_deliveries(spark, folder))
+
+
 # --- experiment decisions ---------------------------------------------------
 
 
@@ -235,6 +251,11 @@ def test_overview(spark: SparkSession, folder: str) -> DataFrame:
     return history.test_overview(results, snapshots)
 
 
+def winner_significance(spark: SparkSession, folder: str) -> DataFrame:
+    results, snapshots = _merged(spark, folder)
+    return significance.winner_significance(snapshots, results)
+
+
 # --- jobs that write ----------------------------------------------------------
 
 
@@ -329,6 +350,15 @@ def stream_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_streams.read_outputs(spark, location, "rejected", schemas.REJECTED)
 
 
+def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    configure_session(spark)
+    location = work_location(spark, "stream_late_messages")
+    # The table's files need not be in arrival order, so one micro-batch takes all of them.
+    stream = delivery_streams.deliveries_stream(spark, f"{folder}/deliveries*.parquet", files_per_trigger=None)
+    late.start_late_message_stream(spark, stream, location, tables.read_results(spark, folder)).awaitTermination()
+    return late.read_late_messages(spark, location)
+
+
 def stream_teaser_ctr(spark: SparkSession, folder: str) -> DataFrame:
     configure_session(spark)
     location = work_location(spark, "stream_teaser_ctr")
@@ -408,6 +438,10 @@ def user_event_defects(spark: SparkSession, folder: str) -> DataFrame:
     return reports.user_event_defects(_events(spark, folder))
 
 
+def click_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.click_attribution(_events(spark, folder))
+
+
 # --- CSV exports --------------------------------------------------------------
 
 
@@ -430,3 +464,13 @@ def csv_teaser_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_country_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.country_ctr_gap(exports.load_user_events(_export_lines(spark, folder)))
+
+
+def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads all export files, then one of them again, and reports what each day of the table holds."""
+    lines = _export_lines(spark, folder)
+    location = work_location(spark, "ingest_exports")
+    event_table.ingest(spark, lines, location)
+    first = lines.agg(F.min("file_name")).first()[0]
+    event_table.ingest(spark, lines.filter(F.col("file_name") == first), location)
+    return event_table.daily_contents(event_table.read_events(spark, location))

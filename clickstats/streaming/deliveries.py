@@ -31,19 +31,17 @@ from clickstats.sources import state_store
 
 
 def deliveries_stream(
-    spark: SparkSession, folder: str, files_per_trigger: int = 1, pattern: str = "*.parquet"
+    spark: SparkSession, folder: str, files_per_trigger: int | None = 1, pattern: str = "*.parquet"
 ) -> DataFrame:
     """Parquet files of deliveries landing in ``folder``, as a stream with the declared schema.
 
     ``pattern`` selects the file names to read; ``files_per_trigger`` bounds
-    the size of a micro-batch.
+    the size of a micro-batch (None: all files there are).
     """
-    return (
-        spark.readStream.schema(schemas.DELIVERIES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schemas.DELIVERIES).option("pathGlobFilter", pattern)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def seed_state(spark: SparkSession, location: str, prior_results: DataFrame, prior_snapshots: DataFrame) -> None:
@@ -105,5 +103,7 @@ def read_outputs(spark: SparkSession, location: str, name: str, schema: str) ->
     columns = [field.split()[0] for field in schema.split(", ")]
     try:
         return spark.read.parquet(f"{location}/{name}").select(*columns)
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
