@@ -51,32 +51,51 @@ def result_rows(decided: DataFrame) -> DataFrame:
     )
 
 
-def _result_writes(prior: DataFrame, rows: DataFrame, prior_first: bool) -> DataFrame:
-    before = prior.select(
+RESULT_VALUES = ["test_name", "evaluated_at", "winner_variant", "raw_payload"]
+
+
+def stored_result_writes(prior: DataFrame, prior_first: bool = True) -> DataFrame:
+    """Rows of the result table as writes: values with their place in the order of writes (see write_order)."""
+    return prior.select(
         "test_id",
         write_order(False, F.lit(-1), prior_first).alias("ord"),
-        write_order(False, F.lit(-1)).alias("first_ord"),
-        "test_name",
-        "evaluated_at",
-        "winner_variant",
-        "raw_payload",
-        F.col("created_at").alias("first_time"),
+        *RESULT_VALUES,
         F.col("updated_at").alias("write_time"),
         "arrival_seq",
+        write_order(False, F.lit(-1)).alias("first_ord"),
+        F.col("created_at").alias("first_time"),
     )
-    new = rows.select(
+
+
+def new_result_writes(rows: DataFrame, prior_first: bool = True) -> DataFrame:
+    """Rows of result_rows as writes."""
+    return rows.select(
         "test_id",
         write_order(True, F.col("record_pos"), prior_first).alias("ord"),
-        write_order(True, F.col("record_pos")).alias("first_ord"),
-        "test_name",
-        "evaluated_at",
-        "winner_variant",
-        "raw_payload",
-        F.col("received_at").alias("first_time"),
+        *RESULT_VALUES,
         F.col("received_at").alias("write_time"),
         "arrival_seq",
+        write_order(True, F.col("record_pos")).alias("first_ord"),
+        F.col("received_at").alias("first_time"),
     )
-    return before.unionByName(new)
+
+
+def last_result_writes(writes: DataFrame) -> DataFrame:
+    """One write per test: the last one's values and the first one's time.
+
+    The result are writes again, so writes may be reduced in parts and in any order.
+    """
+    merged = writes.groupBy("test_id").agg(
+        F.max_by(F.struct("ord", *RESULT_VALUES, "write_time", "arrival_seq"), "ord").alias("last"),
+        F.min_by(F.struct("first_ord", "first_time"), "first_ord").alias("first"),
+    )
+    return merged.select("test_id", "last.*", "first.*")
+
+
+def results_of(writes: DataFrame) -> DataFrame:
+    """The result table's rows from one write per test."""
+    times = {"created_at": F.col("first_time"), "updated_at": F.col("write_time")}
+    return writes.withColumns(times).select(*RESULT_COLUMNS)
 
 
 def upsert_results(prior: DataFrame, rows: DataFrame, prior_first: bool = True) -> DataFrame:
@@ -85,27 +104,8 @@ def upsert_results(prior: DataFrame, rows: DataFrame, prior_first: bool = True)
     created_at keeps the first write's time, updated_at takes the latest.
     ``rows`` has the columns of result_rows; see write_order for ``prior_first``.
     """
-    merged = (
-        _result_writes(prior, rows, prior_first)
-        .groupBy("test_id")
-        .agg(
-            F.max_by(
-                F.struct("test_name", "evaluated_at", "winner_variant", "raw_payload", "write_time", "arrival_seq"),
-                "ord",
-            ).alias("last"),
-            F.min_by("first_time", "first_ord").alias("created_at"),
-        )
-    )
-    return merged.select(
-        "test_id",
-        "last.test_name",
-        "last.evaluated_at",
-        "last.winner_variant",
-        "last.raw_payload",
-        "created_at",
-        F.col("last.write_time").alias("updated_at"),
-        "last.arrival_seq",
-    ).select(*RESULT_COLUMNS)
+    writes = stored_result_writes(prior, prior_first).unionByName(new_result_writes(rows, prior_first))
+    return results_of(last_result_writes(writes))
 
 
 def snapshot_rows(decided: DataFrame) -> DataFrame:
@@ -140,32 +140,49 @@ def stable_snapshot_id(test_id: Column, variant_id: Column) -> Column:
     return F.conv(F.substring(F.sha2(key, 256), 1, 15), 16, 10).cast("bigint")
 
 
-def _snapshot_writes(prior: DataFrame, rows: DataFrame, prior_first: bool) -> DataFrame:
-    before = prior.select(
+SNAPSHOT_VALUES = ["impressions", "clicks", "ctr", "arrival_seq"]
+
+
+def stored_snapshot_writes(prior: DataFrame, prior_first: bool = True) -> DataFrame:
+    """Rows of the snapshot table as writes (see stored_result_writes)."""
+    return prior.select(
         "test_id",
         "variant_id",
         write_order(False, F.lit(-1), prior_first).alias("ord"),
+        *SNAPSHOT_VALUES,
         write_order(False, F.lit(-1)).alias("first_ord"),
-        "impressions",
-        "clicks",
-        "ctr",
-        "arrival_seq",
         F.col("recorded_at").alias("first_time"),
         F.col("id").alias("prior_id"),
     )
-    new = rows.select(
+
+
+def new_snapshot_writes(rows: DataFrame, prior_first: bool = True) -> DataFrame:
+    """Rows of snapshot_rows as writes."""
+    return rows.select(
         "test_id",
         "variant_id",
         write_order(True, F.col("record_pos"), prior_first).alias("ord"),
+        *SNAPSHOT_VALUES,
         write_order(True, F.col("record_pos")).alias("first_ord"),
-        "impressions",
-        "clicks",
-        "ctr",
-        "arrival_seq",
         F.col("received_at").alias("first_time"),
         F.lit(None).cast("bigint").alias("prior_id"),
     )
-    return before.unionByName(new)
+
+
+def last_snapshot_writes(writes: DataFrame) -> DataFrame:
+    """One write per test and variant (see last_result_writes); a stored id stays."""
+    merged = writes.groupBy("test_id", "variant_id").agg(
+        F.max_by(F.struct("ord", *SNAPSHOT_VALUES), "ord").alias("last"),
+        F.min_by(F.struct("first_ord", "first_time"), "first_ord").alias("first"),
+        F.max("prior_id").alias("prior_id"),
+    )
+    return merged.select("test_id", "variant_id", "last.*", "first.*", "prior_id")
+
+
+def snapshots_of(writes: DataFrame) -> DataFrame:
+    """The snapshot table's rows from one write per test and variant."""
+    own_id = F.coalesce("prior_id", stable_snapshot_id(F.col("test_id"), F.col("variant_id")))
+    return writes.withColumns({"id": own_id, "recorded_at": F.col("first_time")}).select(*SNAPSHOT_COLUMNS)
 
 
 def upsert_snapshots(prior: DataFrame, rows: DataFrame, prior_first: bool = True) -> DataFrame:
@@ -175,25 +192,8 @@ def upsert_snapshots(prior: DataFrame, rows: DataFrame, prior_first: bool = True
     new key gets its stable hash id. ``rows`` has the columns of snapshot_rows;
     see write_order for ``prior_first``.
     """
-    merged = (
-        _snapshot_writes(prior, rows, prior_first)
-        .groupBy("test_id", "variant_id")
-        .agg(
-            F.max_by(F.struct("impressions", "clicks", "ctr", "arrival_seq"), "ord").alias("last"),
-            F.min_by("first_time", "first_ord").alias("recorded_at"),
-            F.max("prior_id").alias("prior_id"),
-        )
-    )
-    return merged.select(
-        F.coalesce(F.col("prior_id"), stable_snapshot_id(F.col("test_id"), F.col("variant_id"))).alias("id"),
-        "test_id",
-        "variant_id",
-        "last.impressions",
-        "last.clicks",
-        "last.ctr",
-        "recorded_at",
-        "last.arrival_seq",
-    ).select(*SNAPSHOT_COLUMNS)
+    writes = stored_snapshot_writes(prior, prior_first).unionByName(new_snapshot_writes(rows, prior_first))
+    return snapshots_of(last_snapshot_writes(writes))
 
 
 def snapshot_ids(prior: DataFrame, rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from clickstats.operators import outcomes, state
 from clickstats.operators.experiments import WINNER_THRESHOLD, with_winner
 from clickstats.operators.rows import keep_rows
 from clickstats.operators.validation import assess_records
-from clickstats.sources import state_store
+from clickstats.sources import shared_state, state_store
 
 # Columns of the evaluated-record log: enough for every downstream output.
 LOG_COLUMNS = [
@@ -108,10 +108,22 @@ def evaluate_deliveries(
     new version. Rerunning a tag overwrites its own outputs, so a retried run
     leaves one copy of each.
     """
-    if prior_results is None or prior_snapshots is None:
+    stored = prior_results is None or prior_snapshots is None
+    if stored:
         state_store.ensure_tables(spark, location)
         prior_results, prior_snapshots = state_store.read_state(spark, location)
-    outputs = RunOutputs(location, -1, tag)
+    log = write_outcomes(spark, deliveries, RunOutputs(location, -1, tag), threshold)
+
+    # Stored state may hold later deliveries than these; it then stays as it is.
+    results, snapshots = merge_state(prior_results, prior_snapshots, accepted_from_log(log), prior_first=not stored)
+    version = state_store.save_state(spark, location, results, snapshots, tag=tag)
+    return RunOutputs(location, version, tag)
+
+
+def write_outcomes(
+    spark: SparkSession, deliveries: DataFrame, outputs: RunOutputs, threshold: float = WINNER_THRESHOLD
+) -> DataFrame:
+    """Write a run's record log, statuses and quarantine; returns the log as stored."""
     write_log(evaluate_records(deliveries, threshold), outputs.part("log"))
     log = spark.read.parquet(outputs.part("log"))
 
@@ -121,10 +133,20 @@ def evaluate_deliveries(
         outputs.part("batch_status")
     )
     rejected_from_log(log).write.mode("overwrite").parquet(outputs.part("rejected"))
+    return log
 
-    results, snapshots = merge_state(prior_results, prior_snapshots, accepted_from_log(log))
-    version = state_store.save_state(spark, location, results, snapshots, tag=tag)
-    return RunOutputs(location, version, tag)
+
+def evaluate_share(
+    spark: SparkSession, deliveries: DataFrame, location: str, run: str, threshold: float = WINNER_THRESHOLD
+) -> None:
+    """One of several runs that evaluate deliveries into the same state, at the same time and in any order.
+
+    Deliveries may come in several runs. A run that was committed before is
+    not done again.
+    """
+    if not shared_state.is_committed(spark, location, run):
+        log = write_outcomes(spark, deliveries, RunOutputs(location, -1, run), threshold)
+        shared_state.commit(spark, location, run, accepted_from_log(log))
 
 
 def evaluate_envelope_files(

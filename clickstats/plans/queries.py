@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from clickstats.operators import (
 )
 from clickstats.plans import jobs
 from clickstats.session import checkpoint_root, configure_session, work_location
-from clickstats.sources import event_table, exports, jdbc, state_store, tables
+from clickstats.sources import event_table, exports, jdbc, shared_state, state_store, tables
 from clickstats.streaming import deliveries as delivery_streams
 from clickstats.streaming import events as event_streams
 from clickstats.streaming import late
@@ -273,6 +274,27 @@ def evaluate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return state_store.read_state(spark, run.location, run.version)[0]
 
 
+def concurrent_runs(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
+    """Several runs at once, each with its share of the deliveries and some of the next one's; returns the results.
+
+    Shares mix old and new deliveries, and the first run is done twice.
+    """
+    deliveries = _deliveries(spark, folder)
+    location = work_location(spark, "concurrent_runs")
+    shared_state.seed(spark, location, tables.read_results(spark, folder), tables.read_snapshots(spark, folder))
+    share, also = (F.pmod(F.xxhash64("batch_id", F.lit(seed)), F.lit(n)) for seed, n in ((1, runs), (2, 10)))
+
+    def evaluate(run: int) -> None:
+        own = (share == run) | ((share == (run + 1) % runs) & (also == 0))
+        jobs.evaluate_share(spark, deliveries.filter(own), location, f"run-{run}")
+
+    with ThreadPoolExecutor(runs) as pool:
+        list(pool.map(evaluate, range(runs)))
+    evaluate(0)
+    shared_state.compact(spark, location, most=runs)
+    return shared_state.read_state(spark, location)[0]
+
+
 def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = _deliveries(spark, folder)
     return jobs.incremental_upsert(
@@ -312,27 +334,29 @@ def export_jdbc(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming ----------------------------------------------------------------
 
 
-def _run_delivery_stream(spark: SparkSession, folder: str, name: str) -> str:
+def _run_delivery_stream(spark: SparkSession, folder: str, name: str, keep_state: bool = False) -> str:
     configure_session(spark)
     location = work_location(spark, name)
-    delivery_streams.seed_state(
-        spark, location, tables.read_results(spark, folder), tables.read_snapshots(spark, folder)
-    )
+    if keep_state:
+        delivery_streams.seed_state(
+            spark, location, tables.read_results(spark, folder), tables.read_snapshots(spark, folder)
+        )
+    stream = delivery_streams.deliveries_stream(spark, f"{folder}/deliveries*.parquet")
     query = delivery_streams.start_delivery_stream(
-        spark, delivery_streams.deliveries_stream(spark, f"{folder}/deliveries*.parquet"), location, f"{location}/_checkpoint"
+        spark, stream, location, f"{location}/_checkpoint", keep_state=keep_state
     )
     query.awaitTermination()
     return location
 
 
 def stream_results(spark: SparkSession, folder: str) -> DataFrame:
-    location = _run_delivery_stream(spark, folder, "stream_results")
-    return state_store.read_state(spark, location)[0]
+    location = _run_delivery_stream(spark, folder, "stream_results", keep_state=True)
+    return delivery_streams.read_state(spark, location)[0]
 
 
 def stream_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    location = _run_delivery_stream(spark, folder, "stream_snapshots")
-    return state_store.read_state(spark, location)[1]
+    location = _run_delivery_stream(spark, folder, "stream_snapshots", keep_state=True)
+    return delivery_streams.read_state(spark, location)[1]
 
 
 def stream_record_status(spark: SparkSession, folder: str) -> DataFrame:

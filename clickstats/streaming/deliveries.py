@@ -2,32 +2,33 @@
 
 Each micro-batch goes through ``foreachBatch``: its records are evaluated and
 written once to an append-only log under the epoch's id, then the record and
-delivery statuses and the quarantine are written, and last the two state
-tables are merged from the previous committed version and published as one
-new version tagged with the epoch. Statuses are thus on storage before the
-state change they report.
+delivery statuses and the quarantine are written, and last the changes to both
+state tables are committed together. Statuses are thus on storage before the
+state change they report. A micro-batch writes as much state as it changes,
+and every few epochs the changes gathered so far are put together.
 
 Exactly once: every output of an epoch is written with overwrite under the
-epoch's own folder, and the state merge of an epoch that already committed
-is skipped, so a micro-batch replayed after a failure has no second effect.
-The merge itself is order-insensitive within a batch (the last arrival wins
-by arrival_seq and record position), so any split into micro-batches gives
-the same final tables. There is no watermark: late messages apply like any
-other.
+epoch's own folder, and an epoch whose changes are committed does not commit
+again, so a micro-batch replayed after a failure has no second effect. The
+last arrival wins by arrival_seq and record position, so any split into
+micro-batches gives the same final tables. There is no watermark: late
+messages apply like any other.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickstats import schemas
 from clickstats.operators import outcomes
 from clickstats.operators.experiments import WINNER_THRESHOLD
 from clickstats.plans import jobs
-from clickstats.sources import state_store
+from clickstats.sources import shared_state
+
+# Epochs between two times of putting state changes together.
+EPOCHS_TO_COMPACT = 16
 
 
 def deliveries_stream(
@@ -45,18 +46,22 @@ def deliveries_stream(
 
 
 def seed_state(spark: SparkSession, location: str, prior_results: DataFrame, prior_snapshots: DataFrame) -> None:
-    """Store the prior tables as the first version, unless state already exists."""
-    if state_store.current_version(spark, location) is None:
-        state_store.save_state(spark, location, prior_results, prior_snapshots, tag="prior")
+    """Start from stored tables, unless the stream did so before."""
+    shared_state.seed(spark, location, prior_results, prior_snapshots)
 
 
-def _epoch_done(spark: SparkSession, location: str, tag: str) -> bool:
-    tags = state_store.committed_tags(spark, location)
-    return tags is not None and not tags.filter(F.col("tag") == tag).isEmpty()
+def read_state(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """The result and the snapshot table after the latest finished micro-batch."""
+    return shared_state.read_state(spark, location)
 
 
 def apply_micro_batch(
-    spark: SparkSession, batch: DataFrame, epoch_id: int, location: str, threshold: float = WINNER_THRESHOLD
+    spark: SparkSession,
+    batch: DataFrame,
+    epoch_id: int,
+    location: str,
+    threshold: float = WINNER_THRESHOLD,
+    keep_state: bool = True,
 ) -> None:
     """All effects of one micro-batch of deliveries, idempotent per epoch."""
     tag = f"epoch={epoch_id}"
@@ -69,13 +74,10 @@ def apply_micro_batch(
         f"{location}/batch_status/{tag}"
     )
     jobs.rejected_from_log(log).write.mode("overwrite").parquet(f"{location}/rejected/{tag}")
-    if _epoch_done(spark, location, tag):
-        return
-    results, snapshots = state_store.read_state(spark, location)
-    new_results, new_snapshots = jobs.merge_state(
-        results, snapshots, jobs.accepted_from_log(log), prior_first=False
-    )
-    state_store.save_state(spark, location, new_results, new_snapshots, tag=tag)
+    if keep_state:
+        shared_state.commit(spark, location, tag, jobs.accepted_from_log(log))
+        if epoch_id % EPOCHS_TO_COMPACT == EPOCHS_TO_COMPACT - 1:
+            shared_state.compact(spark, location, most=EPOCHS_TO_COMPACT // 2)
 
 
 def start_delivery_stream(
@@ -86,10 +88,14 @@ def start_delivery_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     threshold: float = WINNER_THRESHOLD,
+    keep_state: bool = True,
 ) -> StreamingQuery:
-    """Start the evaluation stream; state must be seeded at ``location`` first."""
+    """Start the evaluation stream; stored tables it should start from must be seeded first.
+
+    Without ``keep_state`` it writes statuses and rejected records only.
+    """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, epoch_id: apply_micro_batch(spark, batch, epoch_id, location, threshold)
+        lambda batch, epoch_id: apply_micro_batch(spark, batch, epoch_id, location, threshold, keep_state)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

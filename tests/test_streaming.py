@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from clickstats.operators import experiments, outcomes, reports, validation
 from clickstats.plans import jobs
-from clickstats.sources import state_store, tables
+from clickstats.sources import tables
 from clickstats.streaming import deliveries as streams
 from clickstats.streaming import events as event_streams
 from tests.conftest import table_folder
@@ -65,7 +65,7 @@ def test_delivery_stream_equals_batch_across_restart(spark, scratch_dir):
 
     deliveries = tables.read_deliveries(spark, folder)
     want_r, want_s = jobs.merge_state(prior_r, prior_s, experiments.decided_records(deliveries))
-    got_r, got_s = state_store.read_state(spark, location)
+    got_r, got_s = streams.read_state(spark, location)
     assert rows(got_r) == rows(want_r)
     assert rows(got_s) == rows(want_s)
     statuses = streams.read_outputs(spark, location, "record_status", "batch_id string, record_pos int, status string, test_id string, error string")
