@@ -53,6 +53,28 @@ def test_unreadable_commit_log_is_not_an_empty_one(spark, scratch_dir, monkeypat
         state_store.current_version(spark, scratch_dir)
 
 
+def test_two_writers_of_one_version(spark, scratch_dir, monkeypatch):
+    """The later writer learns that it lost, and readers never get one table from each."""
+    folder = table_folder("sf0.001")
+    results, snapshots = tables.read_results(spark, folder), tables.read_snapshots(spark, folder)
+    state_store.ensure_tables(spark, scratch_dir)
+    monkeypatch.setattr(state_store, "current_version", lambda *_: 0)
+    assert state_store.save_state(spark, scratch_dir, results, snapshots) == 1
+    with pytest.raises(state_store.CompetingCommit):
+        state_store.save_state(spark, scratch_dir, results.limit(1), snapshots.limit(2))
+    assert [rows(t) for t in state_store.read_state(spark, scratch_dir)] == [rows(results), rows(snapshots)]
+
+
+def test_old_run_after_a_newer_one_does_not_turn_state_back(spark, scratch_dir):
+    old, new = b.message(entries=((0, 1, 1000), (1, 2, 1000))), b.message(entries=((0, 500, 1000), (1, 2, 1000)))
+    deliveries = b.single_records(spark, [old, new])
+    for tag, wanted in (("1", "arrival_seq = 100"), ("2", "arrival_seq = 101"), ("1", "arrival_seq = 100")):
+        jobs.evaluate_deliveries(spark, deliveries.filter(wanted), scratch_dir, tag=tag)
+    results, snapshots = state_store.read_state(spark, scratch_dir)
+    assert [r["winner_variant"] for r in results.collect()] == [0]
+    assert {r["variant_id"]: r["clicks"] for r in snapshots.collect()} == {0: 500, 1: 2}
+
+
 def test_jdbc_round_trip(spark):
     folder = table_folder("sf0.001")
     results, snapshots = tables.read_results(spark, folder), tables.read_snapshots(spark, folder)
