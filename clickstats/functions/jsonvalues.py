@@ -39,16 +39,23 @@ def listed_values(text: Column, name: str) -> Column:
     """The list at key ``name`` of a strict JSON object, as an array of variants; NULL without one.
 
     One variant holds 128 MiB at most, and a longer text parses to NULL. Texts
-    that may be that large are read one list element at a time.
+    that may be that large are read one list element at a time. An element that
+    is too large itself keeps its place in the list, as NULL.
     """
     strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
-    holder = f"struct<`{name}`: array<variant>>"
-    as_element = F.from_json(F.concat(F.lit('{"k":['), text, F.lit("]}")), f"struct<k: array<{holder}>>", strict)["k"]
-    as_member = F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), f"struct<k: {holder}>", strict)["k"]
-    one_by_one = F.when((F.size(as_element) == 1) & as_member[name].isNotNull(), F.get(as_element, F.lit(0))[name])
+
+    def one_by_one(kind: str) -> Column:
+        holder = f"struct<`{name}`: array<{kind}>>"
+        as_element = F.from_json(F.concat(F.lit('{"k":['), text, F.lit("]}")), f"struct<k: array<{holder}>>", strict)["k"]
+        as_member = F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), f"struct<k: {holder}>", strict)["k"]
+        return F.when((F.size(as_element) == 1) & as_member[name].isNotNull(), F.get(as_element, F.lit(0))[name])
+
     return F.coalesce(
         F.try_variant_get(parse_strict_json(text), f"$.{name}", "array<variant>"),
-        F.when(F.octet_length(text) > LONG_TEXT, one_by_one),
+        F.when(
+            F.octet_length(text) > LONG_TEXT,
+            F.coalesce(one_by_one("variant"), F.transform(one_by_one("string"), lambda element: F.try_parse_json(element))),
+        ),
     )
 
 

@@ -9,6 +9,7 @@ envelopes, and the JSON is parsed once per record.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from clickstats.operators import outcomes, state
 from clickstats.operators.experiments import WINNER_THRESHOLD, with_winner
 from clickstats.operators.rows import keep_rows
 from clickstats.operators.validation import assess_records
-from clickstats.sources import shared_state, state_store
+from clickstats.sources import exports, shared_state, state_store
 
 # Columns of the evaluated-record log: enough for every downstream output.
 LOG_COLUMNS = [
@@ -184,6 +185,18 @@ def evaluate_envelope_files(
     return decided, spark.read.parquet(f"{location}/results"), spark.read.parquet(f"{location}/unreadable")
 
 
+def csv_report(export_lines: DataFrame, location: str, report: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """A report over CSV exports, and how many rows and files it was loaded from, both as stored.
+
+    Reports have one row per teaser and come ordered by teaser.
+    """
+    spark = export_lines.sparkSession
+    report(exports.load_user_events(export_lines)).write.parquet(f"{location}/report")
+    exports.ingest_row_count(export_lines).write.parquet(f"{location}/loaded")
+    stored = spark.read.parquet(f"{location}/report").orderBy(F.asc_nulls_first("teaser_id"))
+    return stored, spark.read.parquet(f"{location}/loaded")
+
+
 def delivery_rounds(
     deliveries: DataFrame, location: str, rounds: int = 10, partitions: int | None = None
 ) -> DataFrame:

@@ -94,7 +94,10 @@ def validate_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.rejected_messages(_deliveries(spark, folder))
+    """Writes the quarantine table and returns it as stored."""
+    location = work_location(spark, "quarantine")
+    validation.rejected_messages(_deliveries(spark, folder)).write.parquet(location)
+    return spark.read.schema(schemas.REJECTED).parquet(location)
 
 
 def explain_rejections(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,14 +169,16 @@ def delete_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Deletes the tests that ended without a winner, keeping the rest of the state.
 
     The ids come from the result table itself, plus one id that matches
-    nothing, which must be ignored.
+    nothing, which must be ignored. Both reduced tables are stored as one version.
     """
     configure_session(spark)
     results = tables.read_results(spark, folder)
     ids = results.filter(F.col("winner_variant").isNull()).select("test_id").unionByName(
         spark.createDataFrame([("no such test",)], "test_id string")
     )
-    return state.delete_tests(results, tables.read_snapshots(spark, folder), ids)[1]
+    location = work_location(spark, "delete_tests")
+    state_store.save_state(spark, location, *state.delete_tests(results, tables.read_snapshots(spark, folder), ids))
+    return state_store.read_state(spark, location)[1]
 
 
 # --- outcomes and monitoring ------------------------------------------------
@@ -483,11 +488,14 @@ def ingest_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_teaser_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.teaser_ctr(exports.load_user_events(_export_lines(spark, folder)))
+    """Writes the report, ordered by teaser, and beside it the number of rows it was loaded from."""
+    location = work_location(spark, "csv_teaser_report")
+    return jobs.csv_report(_export_lines(spark, folder), location, reports.teaser_ctr)[0]
 
 
 def csv_country_gap_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.country_ctr_gap(exports.load_user_events(_export_lines(spark, folder)))
+    location = work_location(spark, "csv_country_gap_report")
+    return jobs.csv_report(_export_lines(spark, folder), location, reports.country_ctr_gap)[0]
 
 
 def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
