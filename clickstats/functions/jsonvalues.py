@@ -42,7 +42,7 @@ def listed_values(text: Column, name: str) -> Column:
     that may be that large are read one list element at a time. An element that
     is too large itself keeps its place in the list, as NULL.
     """
-    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "maxStringLen": str((1 << 31) - 1)}
 
     def one_by_one(kind: str) -> Column:
         holder = f"struct<`{name}`: array<{kind}>>"
