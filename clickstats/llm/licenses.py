@@ -1,9 +1,9 @@
 """License notices in texts, found by ordered signature rules.
 
 A rule is a regular expression over a text's words, a label, a priority and
-the keyword that must occur before the expression is tried at all. Rules are
-built from a table of licenses and a table of phrasings, from SPDX identifiers,
-and from what well-known license texts and headers say. Where detections
+keywords, one of which must occur before the expression is tried at all. Rules
+are built from a table of licenses and a table of phrasings, from short names
+and SPDX identifiers, and from what well-known license texts and headers say. Where detections
 overlap, one contained in another of the same or a higher priority is dropped.
 """
 
@@ -28,7 +28,8 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-# label: (keyword, name as an expression over lower-case words, versions)
+# label: (keywords, name as an expression over lower-case words, versions); each alternative needs one of the keywords.
+# "License" is also found as "licence".
 LICENSES = {
     "afl": ("academic", "academic free license", "1.1 1.2 2.0 2.1 3.0"),
     "agpl": ("affero", "(?:gnu )?affero general public license", "1.0 3.0"),
@@ -36,25 +37,25 @@ LICENSES = {
     "apsl": ("apple", "apple public source license", "1.0 1.1 1.2 2.0"),
     "artistic": ("artistic", "artistic license", "1.0 2.0"),
     "boost": ("boost", "boost software license", "1.0"),
-    "bsd": ("bsd", "(?:(?:new|modified|simplified|revised|original) )?bsd(?: style)? license", ""),
+    "bsd": ("bsd", "(?:(?:new|modified|simplified|revised|original) )?bsd(?: style)? licensed?", ""),
     "bsd-2-clause": ("bsd", "(?:2|two) clause bsd(?: license)?|bsd 2 clause(?: license)?", ""),
     "bsd-3-clause": ("bsd", "(?:3|three) clause bsd(?: license)?|bsd 3 clause(?: license)?", ""),
-    "cc-by": ("cc", "cc by|creative commons attribution(?: license)?", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-nc": ("cc", "cc by nc|creative commons attribution non ?commercial", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-nc-nd": ("cc", "cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-nc-sa": ("cc", "cc by nc sa|creative commons attribution non ?commercial share ?alike", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-nd": ("cc", "cc by nd|creative commons attribution no ?deriv(?:ative)?s", "1.0 2.0 2.5 3.0 4.0"),
-    "cc-by-sa": ("cc", "cc by sa|creative commons attribution share ?alike", "1.0 2.0 2.5 3.0 4.0"),
-    "cc0": ("cc0", "cc0", "1.0"),
+    "cc-by": ("cc creative", "cc by|creative commons attribution(?: license)?", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-nc": ("cc creative", "cc by nc|creative commons attribution non ?commercial", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-nc-nd": ("cc creative", "cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-nc-sa": ("cc creative", "cc by nc sa|creative commons attribution non ?commercial share ?alike", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-nd": ("cc creative", "cc by nd|creative commons attribution no ?deriv(?:ative)?s", "1.0 2.0 2.5 3.0 4.0"),
+    "cc-by-sa": ("cc creative", "cc by sa|creative commons attribution share ?alike", "1.0 2.0 2.5 3.0 4.0"),
+    "cc0": ("cc0 creative", "cc0|creative commons (?:zero|0)(?: universal)?", "1.0"),
     "cddl": ("development", "common development and distribution license", "1.0 1.1"),
     "cecill": ("cecill", "cecill(?: free software)?(?: license)?", "1.0 1.1 2.0 2.1"),
     "cpl": ("common", "common public license", "1.0"),
     "epl": ("eclipse", "eclipse public license", "1.0 2.0"),
-    "eupl": ("european", "european union public licen[cs]e", "1.0 1.1 1.2"),
+    "eupl": ("european", "european union public license", "1.0 1.1 1.2"),
     "gfdl": ("documentation", "gnu free documentation license", "1.1 1.2 1.3"),
     "gpl": ("gnu", "gnu (?:general public license|gpl)", "1.0 2.0 3.0"),
     "isc": ("isc", "isc license", ""),
-    "lgpl": ("gnu", "gnu (?:lesser|library) general public license", "2.0 2.1 3.0"),
+    "lgpl": ("lesser library", "(?:gnu )?(?:lesser|library) general public license", "2.0 2.1 3.0"),
     "lppl": ("latex", "latex project public license", "1.0 1.1 1.2 1.3"),
     "mit": ("mit", "mit license", ""),
     "mpl": ("mozilla", "mozilla public license", "1.0 1.1 2.0"),
@@ -69,6 +70,16 @@ LICENSES = {
     "zpl": ("zope", "zope public license", "1.1 2.0 2.1"),
 }
 
+# label: (short name, whether it counts on its own if a version follows). A bare "Apache 2.0" may be the web server.
+SHORT = {
+    "afl": ("afl", True), "agpl": ("agpl", True), "apache": ("apache", False), "apsl": ("apsl", True), "artistic": ("artistic", False),
+    "boost": ("boost", False), "bsd": ("bsd", False), "cddl": ("cddl", True), "cecill": ("cecill", True), "epl": ("epl", True), "eupl": ("eupl", True),
+    "gfdl": ("gfdl", True), "gpl": ("gpl", True), "isc": ("isc", False), "lgpl": ("lgpl", True), "lppl": ("lppl", True), "mit": ("mit", False),
+    "mpl": ("mpl", True), "odbl": ("odbl", True), "ofl": ("ofl", True), "osl": ("osl", True), "zlib": ("zlib", False), "zpl": ("zpl", True),
+}
+# What makes a short name a notice: "under the GPL", "License: MIT".
+NAMED = r"(?:(?:licensed|released|distributed|available|published) (?:under|with) (?:the )?(?:terms of the )?|license )"
+
 # SPDX identifiers that are not the label itself. The plain BSD label has none: its identifiers name the clauses.
 IDENTIFIERS = {"boost": "bsl", "bsd": "", "psf": "psf|python"}
 TAG = "spdx license identifier "
@@ -97,14 +108,17 @@ PHRASINGS = [
 
 class Rule(NamedTuple):
     label: str
-    keyword: bytes
+    keywords: tuple[bytes, ...]
     pattern: re.Pattern
     priority: int
     certainty: float
 
 
+SPELLING = re.compile("license(?=d|[^a-z]|$)")
+
+
 def build_rules() -> list[Rule]:
-    """Each license name, alone and with each of its versions, in each phrasing; each identifier; each license text."""
+    """Each name, alone and with each of its versions, in each phrasing; each short name, identifier and license text."""
     rules = []
     tags = {label: IDENTIFIERS.get(label, label.replace("-", " ")) for label in LICENSES}
     # Identifiers that may stand before another one in the same tag.
@@ -118,19 +132,26 @@ def build_rules() -> list[Rule]:
         tagged = f"{name}|{tags[label]}" if tags[label] else name
         forms.append((label, "spdx", TAG + others, tagged, versions, 3, 1.0))
     forms += [(label, keyword, "", text, versions, 3, 0.95) for label, keyword, text, versions in TEXTS]
-    for label, keyword, before, name, versions, priority, certainty in forms:
-        for version in ["", *versions.split()]:
+    versioned = set()
+    for label, (short, alone) in SHORT.items():
+        forms.append((label, short, NAMED, short, LICENSES[label][2], 2, 0.9))
+        if alone:
+            versioned.add(len(forms))
+            forms.append((label, short, "", short, LICENSES[label][2], 1, 0.7))
+    for number, (label, keywords, before, name, versions, priority, certainty) in enumerate(forms):
+        # A short name without a version says too little by itself.
+        for version in [*([] if number in versioned else [""]), *versions.split()]:
             after = ""
             if version:
                 major, minor = version.split(".")
                 # "2" alone is version 2.0, but not in "2 1".
-                number = f" {minor}" if minor != "0" else "(?: 0|(?! [0-9](?![^ ])))"
-                after = rf"(?: version| v)? ?v?{major}{number}"
+                rest = f" {minor}" if minor != "0" else "(?: 0|(?! [0-9](?![^ ])))"
+                after = rf"(?: version| v)? ?v?{major}{rest}"
             rules.append(
                 Rule(
                     f"{label}-{version}" if version else label,
-                    keyword.encode(),
-                    re.compile(rf"(?<![^ ]){before}((?:{name}){after})(?![^ ])".encode()),
+                    tuple(keywords.encode().split()),
+                    re.compile(SPELLING.sub("licen[cs]e", rf"(?<![^ ]){before}((?:{name}){after})(?![^ ])").encode()),
                     priority + bool(version),
                     min(certainty + 0.05 * bool(version), 1.0),
                 )
@@ -144,7 +165,7 @@ _BASE = [
     for phrase, label in BASE_PHRASES.items()
 ]
 # A text without any of these has no license notice; each one is in a word that every rule needs.
-_GATES = sorted({rule.keyword for rule in RULES} | {first for _, first, _ in _BASE})
+_GATES = sorted({keyword for rule in RULES for keyword in rule.keywords} | {first for _, first, _ in _BASE})
 
 
 def detect(words: bytes) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]], float]:
@@ -154,7 +175,7 @@ def detect(words: bytes) -> tuple[list[tuple[int, int, str]], list[tuple[int, in
     certainty = 0.7 if base else 0.0
     present = {k for k in _GATES if k in words}
     for rule in RULES:
-        if rule.keyword in present:
+        if not present.isdisjoint(rule.keywords):
             for found in rule.pattern.finditer(words):
                 start, end = found.span(1)
                 if not any(low <= start and end <= high for low, high, _ in kept):
