@@ -1,7 +1,7 @@
 """Text quality by logistic regression over hashed word n-grams.
 
-Features are single words and runs of one to three word shapes (``Aa`` for a
-capitalised word, ``=`` for a word repeated from before). They are hashed into
+Features are runs of one to three words, and runs of one to three word shapes
+(``Aa`` for a capitalised word, ``=`` for a word repeated from before). They are hashed into
 a fixed number of weights, trained with follow-the-regularised-leader updates.
 A text's score is the sparse dot product of its mean feature counts with the
 weights.
@@ -19,7 +19,7 @@ from clickstats.llm.labelled import id_remainder, training_sample
 from clickstats.llm.storage import documents
 from clickstats.sources.tables import read_table
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
 SCALE = np.float32(20.0)
 
 # Upper case, lower case, digits and letters beyond ASCII each share one code; the rest stand for themselves.
@@ -28,7 +28,7 @@ SHAPE[65:91], SHAPE[97:123], SHAPE[48:58], SHAPE[128:] = 65, 97, 48, 97
 
 
 def features(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket numbers, four per word, and the offset of each text's first word."""
+    """Bucket numbers, six per word, and the offset of each text's first word."""
     starts, ends, first = ta.word_bounds(raw, offsets, ta.SPACED)
     words = ta.span_hashes(ta.LOWER[raw], starts, ends)
     shape = SHAPE[raw]
@@ -41,16 +41,14 @@ def features(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     if len(words) > 1:
         shapes[1:][words[1:] == words[:-1]] = 61
     mask = np.uint64(BUCKETS - 1)
-    out = np.empty((len(words), 4), dtype=np.int32)
-    out[:, 0] = words & mask
-    for size in (1, 2, 3):
-        # Runs at the end of a text reach into the next one, or past the batch: use the shorter run there.
-        grams = ta.ngram_hashes(shapes, size)
-        out[: len(grams), size] = (grams + np.uint64(size)) & mask
-        out[len(grams) :, size] = 0
+    out = np.zeros((len(words), 6), dtype=np.int32)
+    for column, (values, size) in enumerate((v, n) for v in (words, shapes) for n in (1, 2, 3)):
+        grams = ta.ngram_hashes(values, size)
+        out[: len(grams), column] = (grams + np.uint64(column)) & mask
+        # Runs at the end of a text would reach into the next one: bucket 0 stands for them.
         for back in range(1, size):
             last = first[1:] - back
-            out[last[last >= first[:-1]], size] = 0
+            out[last[last >= first[:-1]], column] = 0
     return out, first
 
 
