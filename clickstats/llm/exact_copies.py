@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstats.llm.storage import documents, stored
+from clickstats.llm.storage import documents, free_name, stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 TEXT_KEY = ["digest", "length", "check"]
@@ -100,17 +100,12 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def without_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    key = ["_id", "_digest", "_length", "_check"]
+    key = [free_name(docs, name) for name in ("own_id", "digest", "length", "check")]
     kept = exact_copies(docs, id_column, text_column).filter("kept")
     kept = kept.select(*[F.col(c).alias(k) for c, k in zip(["id", "text_sha256", "length", "check"], key)])
     plain = F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), WHITE_SPACE, " ")
-    marked = docs.withColumn("_plain", plain).select(
-        *[docs[c] for c in docs.columns],
-        F.col(id_column).alias("_id"),
-        F.sha2("_plain", 256).alias("_digest"),
-        F.octet_length("_plain").cast("bigint").alias("_length"),
-        F.xxhash64("_plain").alias("_check"),
-    )
+    values = [F.col(id_column), F.sha2(plain, 256), F.octet_length(plain).cast("bigint"), F.xxhash64(plain)]
+    marked = docs.withColumns(dict(zip(key, values)))
     same = [marked[c].eqNullSafe(kept[c]) for c in key]
     condition = same[0] & same[1] & same[2] & same[3]
     # Repeated rows share id and text: the second step leaves one of them.

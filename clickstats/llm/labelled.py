@@ -22,6 +22,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
     usable = usable.groupBy(F.col("doc_id").alias("_id")).agg(F.max(label).cast("int").alias("label"))
     share = min(1.0, most_rows / max(usable.count(), 1))
     drawn = F.pmod(F.xxhash64("_id", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000)
+    docs = docs.select("doc_id", "text")
     # At most ``most_rows`` ids, give or take the draw: small by construction.
     return docs.join(F.broadcast(usable.filter(drawn)), docs["doc_id"] == F.col("_id")).select(
         docs["text"].alias("text"), "label"

@@ -26,7 +26,7 @@ from pyspark.sql import Window
 
 from clickstats.llm import textarrays as ta
 from clickstats.llm.components import components
-from clickstats.llm.storage import documents, stored
+from clickstats.llm.storage import documents, free_name, stored
 
 BAND = 4
 # Share of equal minimum hashes from which documents join a family, and from which one stands for the other.
@@ -365,7 +365,8 @@ def near_copies(
     text of fewer words is one shingle. ``component_id`` is the smallest id
     reachable by links, and ``kept`` marks one row of each component. Null and
     empty texts link with nothing, not with each other either. A null id comes
-    after all others. ``mark`` is a hash of id and text.
+    after all others. ``mark`` is a hash of id and text, so repeated rows share
+    it and are kept together. An empty table gives an empty result.
     """
     rows = stored(set_sketches(docs, size, percent, id_column, text_column), "set-sketches")
     same_set = ["digest", "digest2", "n"]
@@ -404,11 +405,12 @@ def near_copies(
 
 def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of near copies, with all its columns; the smallest id stays."""
-    kept = near_copies(docs, size, percent).filter("kept").select(F.col("mark").alias("_mark")).distinct()
-    marked = docs.withColumn("_mark", F.xxhash64("doc_id", "text"))
+    mark = free_name(docs, "mark")
+    kept = near_copies(docs, size, percent).filter("kept").select(F.col("mark").alias(mark)).distinct()
+    marked = docs.withColumn(mark, F.xxhash64("doc_id", "text"))
     alone = F.length(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", "")) == 0
-    staying = marked.join(kept, "_mark", "left_semi")
-    return staying.filter(~alone).dropDuplicates(["_mark"]).union(staying.filter(alone)).select(*docs.columns)
+    staying = marked.join(kept, mark, "left_semi")
+    return staying.filter(~alone).dropDuplicates([mark]).union(staying.filter(alone)).select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -265,6 +265,10 @@ def test_licenses(spark, nothing):
         ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products", "bsd-3-clause"),
         ("GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "lgpl-2.1"),
         ("This is free and unencumbered software released into the public domain.", "unlicense"),
+        ("This work is under the Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa-4.0"),
+        ("Released under the GPLv2", "gpl-2.0"), ("Licensed under GPL v3", "gpl-3.0"), ("LGPL-2.1", "lgpl-2.1"),
+        ("licensed under Apache 2.0", "apache-2.0"), ("License: MIT", "mit"), ("released under the MIT licence", "mit"),
+        ("MPL 2.0", "mpl-2.0"), ("BSD licensed", "bsd"), ("Creative Commons Zero", "cc0"),
     ],
 )
 def test_license_notices(notice, label):
@@ -272,6 +276,22 @@ def test_license_notices(notice, label):
     assert ",".join(sorted({found for *_, found in base + ruled})) == label and certainty >= 0.7
 
 
+@pytest.mark.parametrize("label", sorted(licenses.LICENSES))
+def test_each_license_name_passes_its_keywords(label):
+    _, names, _ = licenses.LICENSES[label]
+    # Shortest forms of the name: optional parts left out, the first choice of others taken.
+    plain = re.sub(r"\(\?:(?:[^()]|\([^()]*\))*\)\?", "", names)
+    plain = re.sub(r"\(\?:([^()|]*)[^()]*\)", r"\1", plain)
+    for name in re.sub(r"[a-z ]\?", "", plain).split("|"):
+        _, ruled, _ = licenses.detect(name.strip().encode())
+        assert label in {found for *_, found in ruled}, name
+
+
+def test_words_that_are_no_notice():
+    for text in ("apache 2 0 web server", "we come mit vielen", "the gpl", "a license to mitigate", "creative commons"):
+        assert licenses.detect(text.encode()) == ([], [], 0.0)
+
+
 def test_chat_text_reads_back(spark):
     # Made-up chat turns with control strings in them.
     events = [
