@@ -217,6 +217,13 @@ class Encoder:
         yield from self._packed(waiting)
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches, so that results leave the worker before all of a batch is done."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
+
+
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT) -> DataFrame:
     """(doc_id, n_tokens, ids) of every text; ``ids`` packs little-endian 32-bit integers.
 
@@ -225,7 +232,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary(ranks_path), pattern)
-        for batch in batches:
+        for batch in small(batches):
             ids = list(encoder.encode(text.as_py() for text in batch["text"]))
             counts = pa.array([len(x) // 4 for x in ids], pa.int64())
             yield pa.record_batch([batch["doc_id"], counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
@@ -248,7 +255,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = vocabulary(ranks_path).tokens
-        for batch in batches:
+        for batch in small(batches):
             data = pa.array([unpacked(ids.as_py(), tokens) for ids in batch["ids"]], pa.binary())
             yield pa.record_batch([*batch.columns, data], [*batch.schema.names, "bytes"])
 
