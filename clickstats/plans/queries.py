@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 from clickstats import schemas
 from clickstats.operators import (
     attribution,
+    cleaning,
     experiments,
     explanations,
     history,
     outcomes,
+    prediction,
+    related,
     reports,
     sequences,
     significance,
     state,
+    thresholds,
     validation,
 )
 from clickstats.plans import jobs
@@ -262,6 +266,10 @@ def winner_significance(spark: SparkSession, folder: str) -> DataFrame:
     return significance.winner_significance(snapshots, results)
 
 
+def threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return thresholds.threshold_backtest(validation.accepted_records(_deliveries(spark, folder)))
+
+
 # --- jobs that write ----------------------------------------------------------
 
 
@@ -471,6 +479,23 @@ def click_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.click_attribution(_events(spark, folder))
 
 
+def clean_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the cleaned events and the quarantine of unusable rows; returns the former as stored."""
+    repaired = cleaning.repaired_events(_events(spark, folder))
+    location = work_location(spark, "clean_events")
+    cleaning.unusable_events(repaired).write.parquet(f"{location}/quarantine")
+    cleaning.distinct_events(repaired).write.parquet(f"{location}/events")
+    return spark.read.parquet(f"{location}/events")
+
+
+def related_teasers(spark: SparkSession, folder: str) -> DataFrame:
+    return related.related_teasers(_events(spark, folder))
+
+
+def predict_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    return prediction.predict_clicks(_events(spark, folder))
+
+
 # --- CSV exports --------------------------------------------------------------
 
 
