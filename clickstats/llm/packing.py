@@ -4,8 +4,9 @@ Only the number of pieces of each length matters for the packing, so the whole
 problem is a table with one count per length, whatever the corpus size. Bin
 completion works on that table: a row is filled around the largest length left
 and used as often as the counts allow. The first plan takes the filling with the
-least waste each time. If it has more rows than a lower bound, a search over
-the other fillings looks for plans with fewer. Tasks then place each piece by
+least waste each time. If it has more rows than a lower bound, some further plans
+treat large pieces apart from the rest, and a search over the other fillings
+looks for plans with fewer rows than the best of them. Tasks then place each piece by
 its rank among the pieces of its length.
 """
 
@@ -175,16 +176,26 @@ def best_filling(room: int, counts: np.ndarray, lengths: list[int], most_steps:
     return best
 
 
-def first_plan(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
-    """A plan that takes the filling with the least waste each time and never goes back."""
+def first_plan(counts: np.ndarray, capacity: int, cut: int | None = None) -> list[tuple[list[int], int]]:
+    """A plan that takes the filling with the least waste each time and never goes back.
+
+    With a ``cut``, pieces above it are put with the largest that fit, whatever
+    they waste. That leaves small pieces to the others: where three fit, the
+    smallest goes beside the largest, so that the third can be large as well.
+    """
     counts = counts.copy()
     lengths = np.flatnonzero(counts).tolist()
     plan = []
     while lengths:
-        largest = lengths[-1]
-        counts[largest] -= 1
-        filling = [largest, *best_filling(capacity - largest, counts, lengths)]
-        counts[largest] += 1
+        fixed = [lengths[-1]]
+        counts[fixed[0]] -= 1
+        above = cut is not None and fixed[0] > cut
+        smallest = next((length for length in lengths if counts[length]), capacity)
+        if cut is not None and not above and 2 * smallest <= capacity - fixed[0]:
+            fixed.append(smallest)
+            counts[smallest] -= 1
+        filling = fixed + best_filling(capacity - sum(fixed), counts, lengths, most_steps=0 if above else 400)
+        np.add.at(counts, fixed, 1)
         used, times = np.unique(filling, return_counts=True)
         repeat = int((counts[used] // times).min())
         counts[used] -= repeat * times
@@ -194,6 +205,10 @@ def first_plan(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]
     return plan
 
 
+def rows_of(plan: list[tuple[list[int], int]]) -> int:
+    return sum(times for _, times in plan)
+
+
 def least_rows(counts: np.ndarray, capacity: int) -> int:
     """Rows that any plan needs: pieces over half a row never share one, and leave room for small ones only."""
     half = capacity // 2
@@ -294,13 +309,17 @@ def plan_rows(counts: np.ndarray, capacity: int = 4096, most_steps: int = 1_000_
     ``most_steps`` bounds the search for each number of rows tried between the
     lower bound and the best plan so far.
     """
-    best = first_plan(counts, capacity)
-    low, high = least_rows(counts, capacity), sum(times for _, times in best)
+    best, low = first_plan(counts, capacity), least_rows(counts, capacity)
+    if rows_of(best) > low:
+        # Cuts at even shares of the pieces.
+        shares = np.searchsorted(np.cumsum(counts), counts.sum() * np.arange(1, 16) / 16)
+        best = min([best, *(first_plan(counts, capacity, int(cut)) for cut in np.unique(shares))], key=rows_of)
+    high = rows_of(best)
     aim = low
     while low < high:
         found = plan_within(counts, capacity, aim, most_steps)
         if found:
-            best, high = found, sum(times for _, times in found)
+            best, high = found, rows_of(found)
         else:
             low = aim + 1
         aim = (low + high) // 2
