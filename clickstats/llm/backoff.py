@@ -1,10 +1,15 @@
-"""Language-model scores by Katz backoff over word pairs.
-
-Counts are kept in groups of words and of word pairs, each summed by one task
-from what the shards of the corpus report. Good-Turing estimates take some
-probability from rare counts. What a context loses this way goes to the words
-never seen after it, in proportion to their own probability, so that each
-context's probabilities add up to exactly 1.
+"""Language-model scores by Katz backoff over runs of words.
+
+Counts are kept in groups of runs, each summed by one task from what the shards
+of the corpus report. Good-Turing estimates take some probability from rare
+counts. What a context loses this way goes to the words never seen after it, in
+proportion to their probability after the context that is one word shorter, so
+that each context's probabilities add up to exactly 1.
+
+Two exchanges do, whatever the order. A run that was seen ends in a shorter one
+that was seen too, so all counts needed to share out a context's probability
+are known once the first exchange is over. The second one adds up what the
+shards know of each context, unless a single shard knows all of it.
 """
 
 from __future__ import annotations
@@ -28,59 +33,85 @@ RARE = 5
 KEY_BYTES = 6
 ASKED = {"grp": pa.int64(), "shard": pa.int64(), "keys": pa.binary(), "amounts": pa.binary()}
 TOLD = {"grp": pa.int64(), "shard": pa.int64(), "reply": pa.binary(), "totals": pa.list_(pa.int64())}
+ASKED_SCHEMA = "grp bigint, shard bigint, keys binary, amounts binary"
+
+# Of a context: the probability of what was seen after it, and that of the same words after the shorter context.
+SEEN = np.dtype([("own", "f8"), ("shorter", "f8")])
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compressed, with the first bytes of all values before their second ones: small counts shrink to little."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: np.dtype, count: int) -> np.ndarray:
+    kind = np.dtype(kind)
+    planes = np.frombuffer(pa.decompress(packed, count * kind.itemsize, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(kind.itemsize, count).T).view(kind).ravel()
 
 
 class Distinct:
-    """Distinct hashes of a shard, dealt to groups."""
+    """Distinct hashes of a shard's runs of one length, dealt to that length's groups."""
 
-    def __init__(self, hashes: np.ndarray, groups: int):
+    def __init__(self, hashes: np.ndarray, level: int, groups: int):
         self.keys, self.row = np.unique(hashes, return_inverse=True)
-        group = (ta.mix(self.keys) >> np.uint64(20)) % np.uint64(groups)
-        order = np.argsort(group, kind="stable")
-        parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []
-        self.parts = {int(group[part[0]]): part for part in parts}
+        self.group = (ta.mix(self.keys) >> np.uint64(20)).astype(np.int64) % groups + level * groups
+
+    def parts(self, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The rows among ``chosen``, group by group."""
+        order = chosen[np.argsort(self.group[chosen], kind="stable")]
+        for part in np.split(order, np.flatnonzero(np.diff(self.group[order])) + 1):
+            if len(part):
+                yield int(self.group[part[0]]), part
 
-    def ask(self, shard: int, amounts: np.ndarray) -> pa.RecordBatch:
-        """The keys, shortened to six bytes, and an amount for each, by group."""
+    def ask(self, shard: int, amounts: np.ndarray, chosen: np.ndarray) -> list[tuple]:
+        """The chosen keys, shortened to six bytes, and an amount for each, by group."""
         short = self.keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-        return record_batch(
-            ASKED, [(g, shard, short[part].tobytes(), amounts[part].tobytes()) for g, part in self.parts.items()]
-        )
+        return [(group, shard, short[part].tobytes(), pack(amounts[part])) for group, part in self.parts(chosen)]
 
-    def replies(self, told: list[dict] | None, kind) -> np.ndarray:
-        out = np.zeros(len(self.keys), dtype=kind)
-        for answer in told or []:
-            out[self.parts[answer["grp"]]] = np.frombuffer(answer["reply"], kind)
+    def replies(self, told: dict[int, bytes], out: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        for group, part in self.parts(chosen):
+            out[part] = unpack(told[group], out.dtype, len(part))
         return out
 
 
 class Tokens:
-    """A shard's tokens: lower-case words, and one end per text."""
+    """A shard's texts, one behind the other: a start, the lower-case words, and an end."""
 
     def __init__(self, ids: bytes, has_id: bytes, offsets: bytes, text: bytes):
         self.ids = np.frombuffer(ids, np.int64)
         self.has_id = np.frombuffer(has_id, bool)
         raw = np.frombuffer(text, np.uint8)
         starts, ends, first = ta.word_bounds(raw, np.frombuffer(offsets, np.int64), ta.SPACED)
-        words = ta.span_hashes(ta.LOWER[raw], starts, ends)
-        self.tokens = np.insert(words, first[1:], END)
-        self.first = first + np.arange(len(first))
-        before = np.empty_like(self.tokens)
-        before[1:] = self.tokens[:-1]
-        before[self.first[:-1]] = START
-        self.before = before
+        bounds = first + 2 * np.arange(len(first))
+        self.begin, self.last = bounds[:-1], bounds[1:] - 1
+        self.tokens = np.empty(len(starts) + 2 * len(self.ids), dtype=np.uint64)
+        inner = np.ones(len(self.tokens), dtype=bool)
+        inner[self.begin] = inner[self.last] = False
+        self.tokens[inner] = ta.span_hashes(ta.LOWER[raw], starts, ends)
+        self.tokens[self.begin], self.tokens[self.last] = START, END
         fold = np.array([zlib.crc32(str(i).encode()) % 7 for i in self.ids.tolist()])
         self.held_out = (fold == 2) & self.has_id
-        self.learnt = np.repeat(~self.held_out, np.diff(self.first))
-
-    def pairs(self) -> np.ndarray:
-        return ta.mix(self.before * np.uint64(ta.BASE) + self.tokens)
-
-    def counts(self, distinct: Distinct) -> np.ndarray:
-        return np.bincount(distinct.row[self.learnt], minlength=len(distinct.keys)).astype(np.int64)
+        self.learnt = np.repeat(~self.held_out, np.diff(bounds))
+        # Starts are contexts, not tokens.
+        self.learnt[self.begin] = False
+
+    def runs(self, order: int) -> Iterator[np.ndarray]:
+        """Hashes of the one, two, ... ``order`` tokens up to each place; starts repeat before a text."""
+        runs = self.tokens
+        for level in range(order):
+            if level:
+                before = np.empty_like(runs)
+                before[1:] = runs[:-1]
+                before[self.begin] = runs[self.begin]
+                runs = ta.mix(before * np.uint64(ta.BASE) + self.tokens)
+            yield runs
 
     def sums(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.first[:-1])
+        """Sums over the tokens of each text."""
+        values[self.begin] = 0
+        return np.add.reduceat(values, self.begin)
 
 
 class Discounts:
@@ -113,6 +144,14 @@ class Discounts:
         """Probability of keys by their counts, that of the unknown key for 0."""
         return np.where(counts > 0, self.discounted(counts) * self.scale / max(self.sum, 1), self.unknown)
 
+    def after(self, counts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Probability of runs by their counts and those of their contexts.
+
+        Frequent contexts count one more, unseen follower: all of their
+        followers may be frequent, and discounts would leave nothing over.
+        """
+        return self.discounted(counts) / np.maximum(contexts + (contexts > RARE), 1)
+
 
 def _count_totals(counts: np.ndarray) -> list[int]:
     return [int(counts.sum()), int((counts > 0).sum()), *np.bincount(np.minimum(counts, RARE + 2), minlength=RARE + 3)[1:-1].tolist()]
@@ -121,9 +160,9 @@ def _count_totals(counts: np.ndarray) -> list[int]:
 def summed(asked: DataFrame, amounts: np.dtype, answer: Callable, name: str) -> DataFrame:
     """What each group's task tells the shards that asked, stored.
 
-    ``answer`` gets the sums per key, and gives a reply per key and totals for
-    the group. The row of the first shard that asked for a key is marked by an
-    odd reply where replies are whole numbers.
+    ``answer`` gets, for each row asked, the number of its key, the first row
+    of each key, and the sums per key. It gives a reply per row and totals for
+    the group.
     """
 
     def run(batches) -> Iterator[pa.RecordBatch]:
@@ -131,136 +170,156 @@ def summed(asked: DataFrame, amounts: np.dtype, answer: Callable, name: str) ->
             lengths = [len(r["keys"]) // KEY_BYTES for r in rows]
             keys = np.zeros((sum(lengths), 8), np.uint8)
             keys[:, :KEY_BYTES] = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint8).reshape(-1, KEY_BYTES)
-            given = np.frombuffer(b"".join(r["amounts"] for r in rows), amounts)
+            given = np.concatenate([unpack(r["amounts"], amounts, n) for r, n in zip(rows, lengths)])
             _, first, row = np.unique(keys.view(np.uint64).ravel(), return_index=True, return_inverse=True)
             names = amounts.names or [None]
             sums = [np.bincount(row, weights=given[n] if n else given, minlength=len(first)) for n in names]
-            reply, totals = answer(*sums)
-            out = reply[row]
-            if out.dtype == np.int64:
-                out *= 2
-                out[first] += 1
-            parts = np.split(out, np.cumsum(lengths)[:-1])
-            told = [(r["grp"], r["shard"], part.tobytes(), None) for r, part in zip(rows, parts)]
+            reply, totals = answer(row, first, *sums)
+            parts = np.split(reply, np.cumsum(lengths)[:-1])
+            told = [(r["grp"], r["shard"], pack(part), None) for r, part in zip(rows, parts)]
             yield record_batch(TOLD, [*told, (rows[0]["grp"], None, None, totals)])
 
     rows = asked.repartition("grp").sortWithinPartitions("grp", "shard")
     return stored(rows.mapInArrow(run, "grp bigint, shard bigint, reply binary, totals array<bigint>"), name)
 
 
-def _totals(told: DataFrame) -> list[int]:
-    rows = told.filter("shard is null")
-    return [x or 0 for x in rows.agg(*[F.sum(F.col("totals")[k]) for k in range(RARE + 3)]).first()]
+def _count(row: np.ndarray, first: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Four times the count, plus 2 if several shards know the key, plus 1 for the first of them."""
+    counts = sums.astype(np.int64)
+    reply = (counts * 4 + 2 * (np.bincount(row) > 1))[row]
+    reply[first] += 1
+    return reply, _count_totals(counts)
+
+
+def _left_over(own: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The factor for words never seen after a context, from what was seen there."""
+    return (1 - own) / np.maximum(1 - shorter, 1e-12)
+
+
+def _weigh(row: np.ndarray, first: np.ndarray, own: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, None]:
+    return _left_over(own, shorter)[row], None
+
+
+class Counted:
+    """A shard's runs of every length up to ``order`` with their counts in the whole corpus."""
+
+    def __init__(self, tokens: Tokens, told: dict[int, bytes], order: int, groups: int, discounts: list[Discounts]):
+        self.tokens, self.discounts = tokens, discounts
+        self.distinct, self.known, self.counts = [], [], []
+        for level, runs in enumerate(tokens.runs(order)):
+            distinct = Distinct(runs, level, groups)
+            known = distinct.replies(told, np.zeros(len(distinct.keys), np.int64), np.arange(len(distinct.keys)))
+            counts = (known >> 2)[distinct.row]
+            # There are as many starts as ends.
+            counts[tokens.begin] = self.counts[0][tokens.last[0]] if level else counts[tokens.last[0]]
+            self.distinct.append(distinct)
+            self.known.append(known)
+            self.counts.append(counts)
+
+    def chance(self, level: int, places: np.ndarray) -> np.ndarray:
+        """Probability of runs that were seen, given all but their last token."""
+        counts = self.counts[level][places]
+        if not level:
+            return self.discounts[0].shares(counts)
+        return self.discounts[level].after(counts, self.counts[level - 1][places - 1])
+
+    def shared(self, level: int) -> np.ndarray:
+        """Rows of the contexts that other shards know as well."""
+        return np.flatnonzero(self.known[level - 1] & 2)
+
+    def seen(self, level: int) -> np.ndarray:
+        """What this shard reports of its contexts; each run is reported by one shard only."""
+        distinct, known = self.distinct[level], self.known[level]
+        place = np.zeros(len(distinct.keys), dtype=np.int64)
+        place[distinct.row] = np.arange(len(distinct.row))
+        place = place[(known & 1 == 1) & (known > 3)]
+        context = self.distinct[level - 1].row[place - 1]
+        out = np.zeros(len(self.distinct[level - 1].keys), SEEN)
+        for name, depth in (("own", level), ("shorter", level - 1)):
+            out[name] = np.bincount(context, weights=self.chance(depth, place), minlength=len(out))
+        return out
 
 
-def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", order: int = 3) -> DataFrame:
     """One row per row of ``docs``: id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     Scores are log10 probabilities of the whole text: ``score`` by the backoff
-    model, ``base_score`` by single words with one added to each count. The
-    model learns from rows whose crc32 of the id, modulo 7, is not 2. Null and
-    empty texts are an end alone. An empty table gives an empty result.
+    model over runs of up to ``order`` tokens, ``base_score`` by single words
+    with one added to each count. The model learns from rows whose crc32 of the
+    id, modulo 7, is not 2. Null and empty texts are an end alone. An empty
+    table gives an empty result.
     """
     columns = ("shard", "ids", "has_id", "offsets", "bytes")
     table = shards(docs, id_column, text_column)
     groups = 1 + (table.agg(F.sum(F.length("bytes"))).first()[0] or 0) // GROUP_BYTES
 
-    def over_shards(function, told: dict[str, DataFrame]):
+    def over_shards(function, schema: str, **told: DataFrame) -> DataFrame:
         """Runs ``function(shard, tokens, *replies)`` on every shard, with what it was told."""
         rows = table.select(*columns)
         for name, replies in told.items():
             replies = replies.filter("shard is not null").groupBy("shard")
             replies = replies.agg(F.collect_list(F.struct("grp", "reply")).alias(name))
             rows = rows.join(replies.hint("shuffle_hash"), "shard", "left")
-
         names = (*columns, *told)
 
         def run(batches):
             for batch in batches:
                 for shard, *own in zip(*(batch[c].to_pylist() for c in names)):
-                    yield function(shard, Tokens(*own[:4]), *own[4:])
-
-        return rows, run
-
-    schema = "grp bigint, shard bigint, keys binary, amounts binary"
-
-    def ask_words(shard, tokens):
-        words = Distinct(tokens.tokens, groups)
-        return words.ask(shard, tokens.counts(words))
-
-    def count(sums):
-        counts = sums.astype(np.int64)
-        return counts, _count_totals(counts)
-
-    rows, run = over_shards(ask_words, {})
-    word_counts = summed(rows.mapInArrow(run, schema), np.dtype(np.int64), count, "word-counts")
-    words_seen = Discounts(_totals(word_counts))
-
-    def ask_pairs(shard, tokens):
-        pairs = Distinct(tokens.pairs(), groups)
-        return pairs.ask(shard, tokens.counts(pairs))
-
-    rows, run = over_shards(ask_pairs, {})
-    pair_counts = summed(rows.mapInArrow(run, schema), np.dtype(np.int64), count, "pair-counts")
-    pairs_seen = Discounts(_totals(pair_counts))
-
-    # Of each context: its count, what discounts leave of it, and the probability of the words seen after it.
-    context = np.dtype([("count", "f8"), ("kept", "f8"), ("seen", "f8")])
-    weight = np.dtype([("count", "f8"), ("backoff", "f8")])
-
-    def ask_contexts(shard, tokens, words_told, pairs_told):
-        words, pairs = Distinct(tokens.tokens, groups), Distinct(tokens.pairs(), groups)
-        contexts = Distinct(tokens.before, groups)
-        known = pairs.replies(pairs_told, np.int64)
-        # Each pair is reported by one shard only.
-        own = np.flatnonzero((known & 1 == 1) & (known > 1))
-        place = np.zeros(len(pairs.keys), dtype=np.int64)
-        place[pairs.row] = np.arange(len(pairs.row))
-        place, counts = place[own], known[own] >> 1
-        share = words_seen.shares(words.replies(words_told, np.int64) >> 1)[words.row[place]]
-        amounts = np.zeros(len(contexts.keys), context)
-        for name, values in (("count", counts), ("kept", pairs_seen.discounted(counts)), ("seen", share)):
-            amounts[name] = np.bincount(contexts.row[place], weights=values, minlength=len(amounts))
-        return contexts.ask(shard, amounts)
-
-    def weigh(count, kept, seen):
-        reply = np.zeros(len(count), weight)
-        # A context with frequent followers only loses nothing: one more, unseen follower is added to it.
-        whole = (count > 0) & (count - kept < 1e-9 * count)
-        reply["count"] = count + whole
-        left = (count + whole - kept) / np.maximum(count + whole, 1)
-        reply["backoff"] = np.where(count > 0, left / np.maximum(1 - seen, 1e-12), 1.0)
-        return reply, None
-
-    rows, run = over_shards(ask_contexts, {"words_told": word_counts, "pairs_told": pair_counts})
-    context_weights = summed(rows.mapInArrow(run, schema), context, weigh, "context-weights")
-
-    def score(shard, tokens, words_told, pairs_told, contexts_told):
-        words, pairs = Distinct(tokens.tokens, groups), Distinct(tokens.pairs(), groups)
-        contexts = Distinct(tokens.before, groups)
-        counts = (words.replies(words_told, np.int64) >> 1)[words.row]
-        together = (pairs.replies(pairs_told, np.int64) >> 1)[pairs.row]
-        weights = contexts.replies(contexts_told, weight)[contexts.row]
-        direct = pairs_seen.discounted(together) / np.maximum(weights["count"], 1)
-        chance = np.where(together > 0, direct, weights["backoff"] * words_seen.shares(counts))
-        base = np.log10((counts + 1) / (words_seen.sum + words_seen.keys + 1))
+                    replies = [{r["grp"]: r["reply"] for r in given or []} for given in own[4:]]
+                    yield function(shard, Tokens(*own[:4]), *replies)
+
+        return rows.mapInArrow(run, schema)
+
+    def ask_counts(shard, tokens):
+        rows = []
+        for level, runs in enumerate(tokens.runs(order)):
+            distinct = Distinct(runs, level, groups)
+            counts = np.bincount(distinct.row[tokens.learnt], minlength=len(distinct.keys)).astype(np.uint32)
+            rows += distinct.ask(shard, counts, np.arange(len(counts)))
+        return record_batch(ASKED, rows)
+
+    counts = summed(over_shards(ask_counts, ASKED_SCHEMA), np.dtype(np.uint32), _count, "run-counts")
+    per_level = counts.filter("shard is null").groupBy(F.expr(f"grp div {groups}").alias("level"))
+    totals = {r[0]: list(r[1:]) for r in per_level.agg(*[F.sum(F.col("totals")[k]) for k in range(RARE + 3)]).collect()}
+    discounts = [Discounts(totals.get(level, [0] * (RARE + 3))) for level in range(order)]
+
+    def ask_weights(shard, tokens, counts_told):
+        counted = Counted(tokens, counts_told, order, groups, discounts)
+        rows = []
+        for level in range(1, order):
+            rows += counted.distinct[level - 1].ask(shard, counted.seen(level), counted.shared(level))
+        return record_batch(ASKED, rows)
+
+    weights = summed(over_shards(ask_weights, ASKED_SCHEMA, counts_told=counts), SEEN, _weigh, "context-weights")
+
+    def score(shard, tokens, counts_told, weights_told):
+        counted = Counted(tokens, counts_told, order, groups, discounts)
+        words = discounts[0]
+        everywhere = np.arange(len(tokens.tokens))
+        chance = counted.chance(0, everywhere)
+        for level in range(1, order):
+            contexts, seen = counted.distinct[level - 1], counted.seen(level)
+            factor = contexts.replies(weights_told, _left_over(seen["own"], seen["shorter"]), counted.shared(level))
+            shorter = factor[np.roll(contexts.row, 1)] * chance
+            chance = np.where(counted.counts[level] > 0, counted.chance(level, everywhere), shorter)
+        known = counted.counts[0]
         return pa.record_batch(
             {
                 "id": pa.array(tokens.ids, mask=~tokens.has_id),
                 "held_out": tokens.held_out,
-                "n_tokens": np.diff(tokens.first),
-                "n_known": tokens.sums((counts > 0).astype(np.int64)),
-                "train_tokens": np.full(len(tokens.ids), words_seen.sum),
-                "base_score": tokens.sums(base),
+                "n_tokens": tokens.last - tokens.begin,
+                "n_known": tokens.sums((known > 0).astype(np.int64)),
+                "train_tokens": np.full(len(tokens.ids), words.sum),
+                "base_score": tokens.sums(np.log10((known + 1) / (words.sum + words.keys + 1))),
                 "score": tokens.sums(np.log10(chance)),
             }
         )
 
-    told = {"words_told": word_counts, "pairs_told": pair_counts, "contexts_told": context_weights}
-    rows, run = over_shards(score, told)
-    return rows.mapInArrow(
-        run,
+    return over_shards(
+        score,
         "id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
+        counts_told=counts,
+        weights_told=weights,
     )
 
 

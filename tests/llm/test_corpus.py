@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -135,14 +138,68 @@ def test_repeated_passages(docs, rows, nothing):
     assert repeated_passages.repeated_passages(nothing).count() == 0
 
 
-def test_backoff_probabilities_add_up(spark, nothing):
-    # Held-out texts of one word each after the same context: with an unknown word they cover everything.
-    learnt = [(k, "a b a c a b d", "", 0) for k in (1, 3, 4)]
-    scores = {r.id: r for r in backoff.backoff_scores(spark.createDataFrame(learnt, SCHEMA)).collect()}
-    assert all(r.n_tokens == 8 and r.n_known == 8 for r in scores.values() if not r.held_out)
-    seen = backoff.Discounts([100, 20, 9, 5, 2, 1, 1, 1])
-    counts = np.array([1] * 9 + [2] * 5 + [3] * 2 + [4, 5] + [65])
-    assert seen.shares(counts).sum() + seen.unknown == pytest.approx(1 - (100 - counts.sum()) / 100)
+def plain_backoff(rows, order):
+    """The model in plain Python: base and full score per text, and the chance of a word after a context."""
+    texts = [["<s>"] * (order - 1) + split_words(text) + ["</s>"] for _, text, *_ in rows]
+    learnt = [zlib.crc32(str(k).encode()) % 7 != 2 or k is None for k, *_ in rows]
+    counts = [Counter() for _ in range(order)]
+    contexts = [Counter() for _ in range(order)]
+    followers = defaultdict(set)
+    for tokens in (tokens for tokens, used in zip(texts, learnt) if used):
+        for at in range(order - 1, len(tokens)):
+            for level in range(order):
+                run = tuple(tokens[at - level : at + 1])
+                counts[level][run] += 1
+                contexts[level][run[:-1]] += 1
+                followers[run[:-1]].add(run[-1])
+    models = []
+    for level in counts:
+        numbers = Counter(level.values())
+        models.append(backoff.Discounts([sum(level.values()), len(level), *(numbers[r] for r in range(1, backoff.RARE + 2))]))
+
+    def chance(word, context):
+        level, run = len(context), (*context, word)
+        count = counts[level][run]
+        if not level:
+            return float(models[0].shares(np.array(count)))
+        if count:
+            total = contexts[level][context]
+            return float(models[level].discounted(np.array(count))) / (total + (total > backoff.RARE))
+        return left_over(context) * chance(word, context[1:])
+
+    @functools.cache
+    def left_over(context):
+        seen = followers.get(context, ())
+        return (1 - sum(chance(w, context) for w in seen)) / (1 - sum(chance(w, context[1:]) for w in seen))
+
+    total, distinct = sum(counts[0].values()), len(counts[0])
+    scores = []
+    for tokens in texts:
+        places = range(order - 1, len(tokens))
+        base = sum(math.log10((counts[0][(tokens[at],)] + 1) / (total + distinct + 1)) for at in places)
+        scores.append((base, sum(math.log10(chance(tokens[at], tuple(tokens[at - order + 1 : at]))) for at in places)))
+    return scores, chance, [run[0] for run in counts[0]], list(contexts[-1])
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_backoff_scores(spark, order):
+    draw = random.Random(order)
+    # Few words, so that contexts repeat; one context with frequent followers only.
+    texts = [" ".join(draw.choices("abcdefghijklmnop", weights=range(1, 17), k=draw.randint(0, 60))) for _ in range(80)]
+    rows = list(enumerate([*texts, *["Q r"] * 20, "q z", None, "", "never seen"]))
+    rows += [(None, "no id"), rows[3]]
+    expected, chance, words, contexts = plain_backoff(rows, order)
+    for context in contexts[:50]:
+        unknown = chance("in no text", context)
+        assert sum(chance(w, context) for w in words) + unknown == pytest.approx(1)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    found = backoff.backoff_scores(docs, order=order).collect()
+    found = sorted(((r.id is None, r.id or 0, r.base_score, r.score) for r in found))
+    wanted = sorted((k is None, k or 0, *scores) for (k, _), scores in zip(rows, expected))
+    assert np.allclose(np.array(found, float), np.array(wanted, float), atol=1e-9)
+
+
+def test_backoff_without_texts(nothing):
     assert backoff.backoff_scores(nothing).count() == 0
 
 
