@@ -9,7 +9,8 @@ that each context's probabilities add up to exactly 1.
 Two exchanges do, whatever the order. A run that was seen ends in a shorter one
 that was seen too, so all counts needed to share out a context's probability
 are known once the first exchange is over. The second one adds up what the
-shards know of each context, unless a single shard knows all of it.
+shards know of each context that a held-out text may back off from, unless a
+single shard knows all of it.
 """
 
 from __future__ import annotations
@@ -30,13 +31,16 @@ GROUP_BYTES = 16 << 20
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 # Counts above this one are trusted as they are.
 RARE = 5
-KEY_BYTES = 6
-ASKED = {"grp": pa.int64(), "shard": pa.int64(), "keys": pa.binary(), "amounts": pa.binary()}
+KEY_BITS = 48
+ASKED = {"grp": pa.int64(), "shard": pa.int64(), "size": pa.int64(), "keys": pa.binary(), "amounts": pa.binary()}
 TOLD = {"grp": pa.int64(), "shard": pa.int64(), "reply": pa.binary(), "totals": pa.list_(pa.int64())}
-ASKED_SCHEMA = "grp bigint, shard bigint, keys binary, amounts binary"
+ASKED_SCHEMA = "grp bigint, shard bigint, size bigint, keys binary, amounts binary"
 
-# Of a context: the probability of what was seen after it, and that of the same words after the shorter context.
-SEEN = np.dtype([("own", "f8"), ("shorter", "f8")])
+# How often a shard's training texts hold a run, and whether its held-out texts have it as a context.
+HELD = np.dtype([("count", "u4"), ("wanted", "u1")])
+# Of a context: the probability of what was seen after it, that of the same words after the shorter context,
+# and whether the shard needs what is left over.
+SEEN = np.dtype([("own", "f8"), ("shorter", "f8"), ("wanted", "u1")])
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -66,9 +70,12 @@ class Distinct:
                 yield int(self.group[part[0]]), part
 
     def ask(self, shard: int, amounts: np.ndarray, chosen: np.ndarray) -> list[tuple]:
-        """The chosen keys, shortened to six bytes, and an amount for each, by group."""
-        short = self.keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-        return [(group, shard, short[part].tobytes(), pack(amounts[part])) for group, part in self.parts(chosen)]
+        """The steps between the chosen keys, cut to 48 bits, and an amount for each key, by group."""
+        short = self.keys >> np.uint64(64 - KEY_BITS)
+        return [
+            (group, shard, len(part), pack(np.diff(short[part], prepend=np.uint64(0))), pack(amounts[part]))
+            for group, part in self.parts(chosen)
+        ]
 
     def replies(self, told: dict[int, bytes], out: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         for group, part in self.parts(chosen):
@@ -95,7 +102,8 @@ class Tokens:
         self.held_out = (fold == 2) & self.has_id
         self.learnt = np.repeat(~self.held_out, np.diff(bounds))
         # Starts are contexts, not tokens.
-        self.learnt[self.begin] = False
+        self.tested = ~self.learnt
+        self.learnt[self.begin] = self.tested[self.begin] = False
 
     def runs(self, order: int) -> Iterator[np.ndarray]:
         """Hashes of the one, two, ... ``order`` tokens up to each place; starts repeat before a text."""
@@ -160,22 +168,17 @@ def _count_totals(counts: np.ndarray) -> list[int]:
 def summed(asked: DataFrame, amounts: np.dtype, answer: Callable, name: str) -> DataFrame:
     """What each group's task tells the shards that asked, stored.
 
-    ``answer`` gets, for each row asked, the number of its key, the first row
-    of each key, and the sums per key. It gives a reply per row and totals for
-    the group.
+    ``answer`` gets the number of each row's key, the first row of each key,
+    and the amounts. It gives a reply per row and totals for the group.
     """
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for rows in by_group(batches):
-            lengths = [len(r["keys"]) // KEY_BYTES for r in rows]
-            keys = np.zeros((sum(lengths), 8), np.uint8)
-            keys[:, :KEY_BYTES] = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint8).reshape(-1, KEY_BYTES)
-            given = np.concatenate([unpack(r["amounts"], amounts, n) for r, n in zip(rows, lengths)])
-            _, first, row = np.unique(keys.view(np.uint64).ravel(), return_index=True, return_inverse=True)
-            names = amounts.names or [None]
-            sums = [np.bincount(row, weights=given[n] if n else given, minlength=len(first)) for n in names]
-            reply, totals = answer(row, first, *sums)
-            parts = np.split(reply, np.cumsum(lengths)[:-1])
+            keys = np.concatenate([np.cumsum(unpack(r["keys"], np.uint64, r["size"])) for r in rows])
+            given = np.concatenate([unpack(r["amounts"], amounts, r["size"]) for r in rows])
+            _, first, row = np.unique(keys, return_index=True, return_inverse=True)
+            reply, totals = answer(row, first, given)
+            parts = np.split(reply, np.cumsum([r["size"] for r in rows])[:-1])
             told = [(r["grp"], r["shard"], pack(part), None) for r, part in zip(rows, parts)]
             yield record_batch(TOLD, [*told, (rows[0]["grp"], None, None, totals)])
 
@@ -183,10 +186,11 @@ def summed(asked: DataFrame, amounts: np.dtype, answer: Callable, name: str) ->
     return stored(rows.mapInArrow(run, "grp bigint, shard bigint, reply binary, totals array<bigint>"), name)
 
 
-def _count(row: np.ndarray, first: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """Four times the count, plus 2 if several shards know the key, plus 1 for the first of them."""
-    counts = sums.astype(np.int64)
-    reply = (counts * 4 + 2 * (np.bincount(row) > 1))[row]
+def _count(row: np.ndarray, first: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Four times the count, plus 2 for contexts to be added up across shards, plus 1 for the first shard with the key."""
+    counts = np.bincount(row, weights=given["count"]).astype(np.int64)
+    across = (np.bincount(row) > 1) & (np.bincount(row, weights=given["wanted"]) > 0)
+    reply = (counts * 4 + 2 * across)[row]
     reply[first] += 1
     return reply, _count_totals(counts)
 
@@ -196,8 +200,9 @@ def _left_over(own: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return (1 - own) / np.maximum(1 - shorter, 1e-12)
 
 
-def _weigh(row: np.ndarray, first: np.ndarray, own: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, None]:
-    return _left_over(own, shorter)[row], None
+def _weigh(row: np.ndarray, first: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, None]:
+    own, shorter = (np.bincount(row, weights=given[name]) for name in ("own", "shorter"))
+    return np.where(given["wanted"], _left_over(own, shorter)[row], 0), None
 
 
 class Counted:
@@ -223,9 +228,9 @@ class Counted:
             return self.discounts[0].shares(counts)
         return self.discounts[level].after(counts, self.counts[level - 1][places - 1])
 
-    def shared(self, level: int) -> np.ndarray:
-        """Rows of the contexts that other shards know as well."""
-        return np.flatnonzero(self.known[level - 1] & 2)
+    def across(self, level: int, seen: np.ndarray) -> np.ndarray:
+        """Rows of the contexts that this shard and others must add up: it knows of followers, or needs the sum."""
+        return np.flatnonzero((self.known[level - 1] & 2 > 0) & ((seen["own"] > 0) | (seen["wanted"] > 0)))
 
     def seen(self, level: int) -> np.ndarray:
         """What this shard reports of its contexts; each run is reported by one shard only."""
@@ -237,6 +242,9 @@ class Counted:
         out = np.zeros(len(self.distinct[level - 1].keys), SEEN)
         for name, depth in (("own", level), ("shorter", level - 1)):
             out[name] = np.bincount(context, weights=self.chance(depth, place), minlength=len(out))
+        new = self.counts[level] == 0
+        new[self.tokens.begin] = False
+        out["wanted"][self.distinct[level - 1].row[np.flatnonzero(new) - 1]] = 1
         return out
 
 
@@ -274,11 +282,14 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
         rows = []
         for level, runs in enumerate(tokens.runs(order)):
             distinct = Distinct(runs, level, groups)
-            counts = np.bincount(distinct.row[tokens.learnt], minlength=len(distinct.keys)).astype(np.uint32)
-            rows += distinct.ask(shard, counts, np.arange(len(counts)))
+            held = np.zeros(len(distinct.keys), HELD)
+            held["count"] = np.bincount(distinct.row[tokens.learnt], minlength=len(held))
+            if level < order - 1:
+                held["wanted"][distinct.row[np.flatnonzero(tokens.tested) - 1]] = 1
+            rows += distinct.ask(shard, held, np.arange(len(held)))
         return record_batch(ASKED, rows)
 
-    counts = summed(over_shards(ask_counts, ASKED_SCHEMA), np.dtype(np.uint32), _count, "run-counts")
+    counts = summed(over_shards(ask_counts, ASKED_SCHEMA), HELD, _count, "run-counts")
     per_level = counts.filter("shard is null").groupBy(F.expr(f"grp div {groups}").alias("level"))
     totals = {r[0]: list(r[1:]) for r in per_level.agg(*[F.sum(F.col("totals")[k]) for k in range(RARE + 3)]).collect()}
     discounts = [Discounts(totals.get(level, [0] * (RARE + 3))) for level in range(order)]
@@ -287,7 +298,8 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
         counted = Counted(tokens, counts_told, order, groups, discounts)
         rows = []
         for level in range(1, order):
-            rows += counted.distinct[level - 1].ask(shard, counted.seen(level), counted.shared(level))
+            seen = counted.seen(level)
+            rows += counted.distinct[level - 1].ask(shard, seen, counted.across(level, seen))
         return record_batch(ASKED, rows)
 
     weights = summed(over_shards(ask_weights, ASKED_SCHEMA, counts_told=counts), SEEN, _weigh, "context-weights")
@@ -299,7 +311,7 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
         chance = counted.chance(0, everywhere)
         for level in range(1, order):
             contexts, seen = counted.distinct[level - 1], counted.seen(level)
-            factor = contexts.replies(weights_told, _left_over(seen["own"], seen["shorter"]), counted.shared(level))
+            factor = contexts.replies(weights_told, _left_over(seen["own"], seen["shorter"]), counted.across(level, seen))
             shorter = factor[np.roll(contexts.row, 1)] * chance
             chance = np.where(counted.counts[level] > 0, counted.chance(level, everywhere), shorter)
         known = counted.counts[0]
