@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstats.llm import textarrays as ta
-from clickstats.llm.shards import by_group, record_batch, shards
+from clickstats.llm.shards import by_group, pack, pack_sorted, record_batch, shards, unpack, unpack_sorted
 from clickstats.llm.storage import documents, stored
 
 GROUP_BYTES = 16 << 20
@@ -43,18 +43,6 @@ HELD = np.dtype([("count", "u4"), ("wanted", "u1")])
 SEEN = np.dtype([("own", "f8"), ("shorter", "f8"), ("wanted", "u1")])
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compressed, with the first bytes of all values before their second ones: small counts shrink to little."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def unpack(packed: bytes, kind: np.dtype, count: int) -> np.ndarray:
-    kind = np.dtype(kind)
-    planes = np.frombuffer(pa.decompress(packed, count * kind.itemsize, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(kind.itemsize, count).T).view(kind).ravel()
-
-
 class Distinct:
     """Distinct hashes of a shard's runs of one length, dealt to that length's groups."""
 
@@ -70,10 +58,10 @@ class Distinct:
                 yield int(self.group[part[0]]), part
 
     def ask(self, shard: int, amounts: np.ndarray, chosen: np.ndarray) -> list[tuple]:
-        """The steps between the chosen keys, cut to 48 bits, and an amount for each key, by group."""
+        """The chosen keys, cut to 48 bits, and an amount for each key, by group."""
         short = self.keys >> np.uint64(64 - KEY_BITS)
         return [
-            (group, shard, len(part), pack(np.diff(short[part], prepend=np.uint64(0))), pack(amounts[part]))
+            (group, shard, len(part), pack_sorted(short[part]), pack(amounts[part]))
             for group, part in self.parts(chosen)
         ]
 
@@ -174,7 +162,7 @@ def summed(asked: DataFrame, amounts: np.dtype, answer: Callable, name: str) ->
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for rows in by_group(batches):
-            keys = np.concatenate([np.cumsum(unpack(r["keys"], np.uint64, r["size"])) for r in rows])
+            keys = np.concatenate([unpack_sorted(r["keys"], np.uint64, r["size"]) for r in rows])
             given = np.concatenate([unpack(r["amounts"], amounts, r["size"]) for r in rows])
             _, first, row = np.unique(keys, return_index=True, return_inverse=True)
             reply, totals = answer(row, first, given)

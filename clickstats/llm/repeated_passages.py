@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstats.llm import textarrays as ta
-from clickstats.llm.shards import by_group, record_batch, shards
+from clickstats.llm.shards import by_group, pack_sorted, record_batch, shards, unpack_sorted
 from clickstats.llm.storage import documents, stored
 
 LENGTH = 50
@@ -145,7 +145,8 @@ def repeated_runs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Places where a run starts that a smaller id also has: (shard, places) within shards, and across them."""
     total = table.agg(F.sum(F.length("bytes"))).first()[0] or 0
     groups = 1 + total // GROUP_BYTES
-    keyed = {"grp": pa.int64(), "shard": pa.int64(), "keys": pa.binary()}
+    listed = {"grp": pa.int64(), "shard": pa.int64(), "size": pa.int64(), "keys": pa.binary()}
+    marked = {"grp": pa.int64(), "shard": pa.int64(), "keys": pa.binary()}
 
     def list_keys(batches):
         for batch in batches:
@@ -153,25 +154,25 @@ def repeated_runs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
                 shard = Shard(ids, offsets, text)
                 shard.find_anchors(groups)
                 rows = [
-                    (group, number, (shard.keys[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes())
+                    (group, number, len(part), pack_sorted((shard.keys[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32)))
                     for group, part in shard.by_group(np.arange(len(shard.keys)))
                 ]
-                yield record_batch(keyed, rows)
+                yield record_batch(listed, rows)
 
     def mark_shared(batches):
         for rows in by_group(batches):
-            keys = np.concatenate([np.frombuffer(r["keys"], np.uint32) for r in rows])
+            keys = np.concatenate([unpack_sorted(r["keys"], np.uint32, r["size"]) for r in rows])
             _, inverse, count = np.unique(keys, return_inverse=True, return_counts=True)
-            ends = np.cumsum([len(r["keys"]) // 4 for r in rows])
+            ends = np.cumsum([r["size"] for r in rows])
             marks = np.split(count[inverse] > 1, ends[:-1])
-            yield record_batch(keyed, [(r["grp"], r["shard"], np.packbits(m).tobytes()) for r, m in zip(rows, marks)])
+            yield record_batch(marked, [(r["grp"], r["shard"], np.packbits(m).tobytes()) for r, m in zip(rows, marks)])
 
     def gathered(rows: DataFrame, function, schema: str) -> DataFrame:
         return rows.repartition("grp").sortWithinPartitions("grp", "shard").mapInArrow(function, schema)
 
     shard_columns = table.select("shard", "ids", "offsets", "bytes")
-    key_schema = "grp bigint, shard bigint, keys binary"
-    marks = gathered(shard_columns.mapInArrow(list_keys, key_schema), mark_shared, key_schema)
+    keys = shard_columns.mapInArrow(list_keys, "grp bigint, shard bigint, size bigint, keys binary")
+    marks = gathered(keys, mark_shared, "grp bigint, shard bigint, keys binary")
     marks = marks.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("grp", "keys"))).alias("marks"))
 
     found = {"grp": pa.int64(), "shard": pa.int64(), "places": pa.binary(), "lengths": pa.binary(), "ids": pa.binary(), "bytes": pa.binary()}

@@ -69,6 +69,27 @@ def shards(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return table
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compressed, with the first bytes of all values before their second ones: small counts shrink to little."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: np.dtype, count: int) -> np.ndarray:
+    kind = np.dtype(kind)
+    planes = np.frombuffer(pa.decompress(packed, count * kind.itemsize, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(kind.itemsize, count).T).view(kind).ravel()
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Rising unsigned numbers by the steps between them, which are smaller."""
+    return pack(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def unpack_sorted(packed: bytes, kind: np.dtype, count: int) -> np.ndarray:
+    return np.cumsum(unpack(packed, kind, count), dtype=kind)
+
+
 def by_group(batches) -> Iterator[list[dict]]:
     """Rows of one group at a time; they come sorted by group."""
     held: list[dict] = []
