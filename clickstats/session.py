@@ -27,14 +27,16 @@ def configure_session(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a folder all executors can reach. Only
-    when it is unset (a local test session) is a fresh local folder made and
+    On a cluster this must be set to a folder all executors can reach; without
+    it, an error says so. Only a local session gets a fresh local folder,
     registered as the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         root = tempfile.mkdtemp(prefix="clickstats-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
