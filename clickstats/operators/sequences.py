@@ -103,7 +103,9 @@ def ordered_scan(
         F.lead("_first").over(across).alias("_next_chunk_first"),
         *([F.max("_chunk_max").over(earlier).alias("_max_earlier_chunks")] if running_max else []),
     )
-    joined = rows.join(carry, part, "inner")
+    # Spark takes rows unnested from messages for much smaller than they are, and
+    # would send one side through its driver to every task. A merge join does not.
+    joined = rows.join(carry.hint("merge"), part, "inner")
     out = joined.select(
         *[c for c in writes.columns],
         (F.col("_offset") + F.col("_local_seq")).cast("int").alias("seq"),

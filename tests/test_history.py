@@ -100,3 +100,8 @@ def test_variant_histories(spark, inputs, width):
         for r in history.variant_counter_history(decided_df, width).collect()
     }
     assert got_history == expected_history
+
+
+def test_scans_do_not_pass_rows_through_the_driver(spark, inputs):
+    plan = history.variant_counter_history(inputs[2], 10**9)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
