@@ -85,6 +85,12 @@ def test_records_with_line_breaks_at_any_split_size(spark, scratch_dir, split_by
     assert got == sorted(EVENTS, key=repr)
 
 
+@pytest.mark.parametrize("block_lines", [1, 3])
+def test_records_with_line_breaks_span_blocks_of_lines(spark, scratch_dir, monkeypatch, block_lines):
+    monkeypatch.setattr(exports, "BLOCK_LINES", block_lines)
+    test_records_with_line_breaks_at_any_split_size(spark, scratch_dir, "100")
+
+
 def export_lines(spark, files):
     header = "teaser_id;event_type;timestamp;user_id"
     lines = [(name, n, line) for name, body in files.items() for n, line in enumerate([header, *body], 1)]
