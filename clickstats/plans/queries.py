@@ -37,8 +37,8 @@ from clickstats.plans import jobs
 from clickstats.session import checkpoint_root, configure_session, work_location
 from clickstats.sources import event_table, exports, jdbc, shared_state, state_store, tables
 from clickstats.streaming import deliveries as delivery_streams
+from clickstats.streaming import epochs, late
 from clickstats.streaming import events as event_streams
-from clickstats.streaming import late
 
 AS_OF_CUTOFF = dt.datetime(2025, 2, 15, tzinfo=dt.timezone.utc)
 
@@ -354,7 +354,9 @@ def _run_delivery_stream(spark: SparkSession, folder: str, name: str, keep_state
         delivery_streams.seed_state(
             spark, location, tables.read_results(spark, folder), tables.read_snapshots(spark, folder)
         )
-    stream = delivery_streams.deliveries_stream(spark, f"{folder}/deliveries*.parquet")
+    stream = delivery_streams.deliveries_stream(
+        spark, f"{folder}/deliveries*.parquet", bytes_per_trigger=epochs.BYTES_PER_TRIGGER
+    )
     query = delivery_streams.start_delivery_stream(
         spark, stream, location, f"{location}/_checkpoint", keep_state=keep_state
     )

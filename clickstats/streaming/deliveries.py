@@ -26,23 +26,27 @@ from clickstats.operators import outcomes
 from clickstats.operators.experiments import WINNER_THRESHOLD
 from clickstats.plans import jobs
 from clickstats.sources import shared_state
+from clickstats.streaming import epochs
 
 # Epochs between two times of putting state changes together.
 EPOCHS_TO_COMPACT = 16
 
 
 def deliveries_stream(
-    spark: SparkSession, folder: str, files_per_trigger: int | None = 1, pattern: str = "*.parquet"
+    spark: SparkSession,
+    folder: str,
+    files_per_trigger: int | None = 1,
+    pattern: str = "*.parquet",
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parquet files of deliveries landing in ``folder``, as a stream with the declared schema.
 
     ``pattern`` selects the file names to read; ``files_per_trigger`` bounds
-    the size of a micro-batch (None: all files there are).
+    the size of a micro-batch (None: all files there are). ``bytes_per_trigger``
+    bounds it by size instead, so that many small files share a micro-batch.
     """
     reader = spark.readStream.schema(schemas.DELIVERIES).option("pathGlobFilter", pattern)
-    if files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return epochs.bounded(reader, files_per_trigger, bytes_per_trigger).parquet(folder)
 
 
 def seed_state(spark: SparkSession, location: str, prior_results: DataFrame, prior_snapshots: DataFrame) -> None:

@@ -22,7 +22,18 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+
+
+# Every micro-batch has costs that do not depend on its size, so a backlog of small files is taken in few of them.
+BYTES_PER_TRIGGER = 1 << 30
+
+
+def bounded(reader: DataStreamReader, files: int | None, size: int | None) -> DataStreamReader:
+    """A reader of files whose micro-batches hold up to ``size`` bytes or, without that, up to ``files`` files."""
+    if size is not None:
+        return reader.option("maxBytesPerTrigger", size)
+    return reader if files is None else reader.option("maxFilesPerTrigger", files)
 
 
 def epoch_path(location: str, name: str, epoch: int) -> str:
