@@ -398,11 +398,17 @@ def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
     return late.read_late_messages(spark, location)
 
 
+def _events_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return event_streams.events_stream(
+        spark, f"{folder}/user_events*.parquet", bytes_per_trigger=epochs.BYTES_PER_TRIGGER
+    )
+
+
 def stream_teaser_ctr(spark: SparkSession, folder: str) -> DataFrame:
     configure_session(spark)
     location = work_location(spark, "stream_teaser_ctr")
     query = event_streams.start_teaser_ctr_stream(
-        spark, event_streams.events_stream(spark, f"{folder}/user_events*.parquet"), location, f"{location}/_checkpoint"
+        spark, _events_stream(spark, folder), location, f"{location}/_checkpoint"
     )
     query.awaitTermination()
     return event_streams.read_report(spark, location)
@@ -412,7 +418,7 @@ def stream_country_ctr_gap(spark: SparkSession, folder: str) -> DataFrame:
     configure_session(spark)
     location = work_location(spark, "stream_country_ctr_gap")
     query = event_streams.start_country_gap_stream(
-        spark, event_streams.events_stream(spark, f"{folder}/user_events*.parquet"), location, f"{location}/_checkpoint"
+        spark, _events_stream(spark, folder), location, f"{location}/_checkpoint"
     )
     query.awaitTermination()
     return event_streams.read_report(spark, location)

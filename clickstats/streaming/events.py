@@ -17,18 +17,22 @@ from clickstats import schemas
 from clickstats.functions.ctr import report_ctr
 from clickstats.operators import reports
 from clickstats.sources import state_store
+from clickstats.streaming import epochs
 
 
 def events_stream(
-    spark: SparkSession, folder: str, files_per_trigger: int = 1, pattern: str = "*.parquet"
+    spark: SparkSession,
+    folder: str,
+    files_per_trigger: int = 1,
+    pattern: str = "*.parquet",
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files of events landing in ``folder``, as a stream with the declared schema."""
-    return (
-        spark.readStream.schema(schemas.USER_EVENTS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
-    )
+    """Parquet files of events landing in ``folder``, as a stream with the declared schema.
+
+    ``bytes_per_trigger`` bounds a micro-batch by size instead of by files.
+    """
+    reader = spark.readStream.schema(schemas.USER_EVENTS).option("pathGlobFilter", pattern)
+    return epochs.bounded(reader, files_per_trigger, bytes_per_trigger).parquet(folder)
 
 
 def _counts(stream: DataFrame, keys: list[str], year: int) -> DataFrame:

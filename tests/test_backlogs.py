@@ -12,6 +12,7 @@ import pytest
 
 from clickstats import schemas
 from clickstats.plans import queries
+from clickstats.sources import state_store
 from tests import builders
 
 FILES = 5
@@ -58,3 +59,15 @@ def test_small_files_of_deliveries_share_a_micro_batch(spark, backlog, scratch_d
     want = rows(batch(spark, backlog))
     assert run_in(monkeypatch, scratch_dir, stream, spark, backlog) == want and want
     assert os.listdir(f"{scratch_dir}/log") == ["epoch=0"]
+
+
+@pytest.mark.parametrize(
+    "stream, batch",
+    [
+        (queries.stream_teaser_ctr, queries.teaser_ctr),
+    ],
+)
+def test_small_files_of_events_share_a_micro_batch(spark, backlog, scratch_dir, monkeypatch, stream, batch):
+    want = rows(batch(spark, backlog))
+    assert run_in(monkeypatch, scratch_dir, stream, spark, backlog) == want and want
+    assert state_store.commits(spark, scratch_dir).count() == 1
