@@ -65,6 +65,7 @@ def test_small_files_of_deliveries_share_a_micro_batch(spark, backlog, scratch_d
     "stream, batch",
     [
         (queries.stream_teaser_ctr, queries.teaser_ctr),
+        (queries.stream_country_ctr_gap, queries.country_ctr_gap),
     ],
 )
 def test_small_files_of_events_share_a_micro_batch(spark, backlog, scratch_dir, monkeypatch, stream, batch):
