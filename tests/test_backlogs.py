@@ -53,6 +53,7 @@ def run_in(monkeypatch, location, query, spark, folder):
     "stream, batch",
     [
         (queries.stream_results, queries.upsert_results),
+        (queries.stream_snapshots, queries.upsert_snapshots),
     ],
 )
 def test_small_files_of_deliveries_share_a_micro_batch(spark, backlog, scratch_dir, monkeypatch, stream, batch):
