@@ -53,6 +53,7 @@ def run_in(monkeypatch, location, query, spark, folder):
     "stream, batch",
     [
         (queries.stream_results, queries.upsert_results),
+        (queries.stream_batch_status, queries.batch_status),
         (queries.stream_rejected_messages, queries.rejected_messages),
         (queries.stream_record_status, queries.record_status),
         (queries.stream_snapshots, queries.upsert_snapshots),
