@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,16 +40,19 @@ def threshold_backtest(accepted: DataFrame, thresholds: tuple[float, ...] = THRE
     tests = records.groupBy("test_id").agg(
         F.max_by("leaders", "ord").alias("leaders"), *[first_winner(t).alias(f"first_{n}") for n, t in enumerate(thresholds)]
     )
+    # One row holds all thresholds, so that the messages are read once and not for each of them.
     counts = tests.agg(
         F.count("*").alias("tests"),
-        *[
-            F.struct(
-                F.count(f"first_{n}").alias("decided"),
-                F.count_if(F.array_contains("leaders", F.col(f"first_{n}.id"))).alias("held"),
-                (F.sum(f"first_{n}.views").cast("double") / F.count(f"first_{n}")).alias("mean_views"),
-            ).alias(f"at_{n}")
-            for n in range(len(thresholds))
-        ],
+        F.array(
+            *[
+                F.struct(
+                    F.lit(float(t)).alias("threshold"),
+                    F.count(f"first_{n}").alias("decided"),
+                    F.count_if(F.array_contains("leaders", F.col(f"first_{n}.id"))).alias("held"),
+                    (F.sum(f"first_{n}.views").cast("double") / F.count(f"first_{n}")).alias("mean_views"),
+                )
+                for n, t in enumerate(thresholds)
+            ]
+        ).alias("judged"),
     )
-    rows = [counts.select(F.lit(float(t)).alias("threshold"), "tests", f"at_{n}.*") for n, t in enumerate(thresholds)]
-    return reduce(DataFrame.unionByName, rows)
+    return counts.select("tests", F.inline("judged")).select("threshold", "tests", "decided", "held", "mean_views")

@@ -90,3 +90,8 @@ def test_predicted_chances(spark, by_device):
 
     ratio = loss(lambda r: r["p_click"]) / loss(lambda r: teaser_chance(r["teaser_id"]))
     assert ratio < (0.97 if by_device else 1.005)
+
+
+def test_messages_are_read_once_for_all_thresholds(spark):
+    found = thresholds.threshold_backtest(validation.accepted_records(b.single_records(spark, [b.message()])))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Scan") == 1
