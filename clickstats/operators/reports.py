@@ -192,13 +192,17 @@ def approx_unique_users_per_teaser(events: DataFrame, year: int = REPORT_YEAR, r
     )
 
 
-def user_event_defects(events: DataFrame) -> DataFrame:
+def user_event_defects(events: DataFrame, parts: int | None = None) -> DataFrame:
     """Rows per kind of defect that silently changes the reports, with their share.
 
-    Rows are grouped on all columns first (repeats collapse map-side); every
-    defect depends only on the row's values, so the defect counts are sums
-    over those groups, in one shuffle.
+    Rows are grouped on all columns first; every defect depends only on the
+    row's values, so the defect counts are sums over those groups, in one
+    shuffle. ``parts`` is the number of parts to group in (default: Spark's).
+    Few rows repeat, so with it they are dealt out before they are grouped, and
+    no task holds more than one part.
     """
+    if parts is not None:
+        events = events.repartition(parts, *EVENT_COLUMNS)
     groups = events.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("n"))
     parsed = parse_event_time(F.col("event_time"))
     defects = {

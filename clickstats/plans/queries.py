@@ -480,7 +480,9 @@ def approx_unique_users_per_teaser(spark: SparkSession, folder: str) -> DataFram
 
 
 def user_event_defects(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.user_event_defects(_events(spark, folder))
+    configure_session(spark)
+    events = tables.read_user_events(spark, folder)
+    return reports.user_event_defects(events, tables.parts_to_group(events))
 
 
 def click_attribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,15 @@ def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.repartition(cores, *[F.col(f"`{c}`") for c in (keys or df.columns)])
 
 
+# An event takes some 8 bytes in a file but over 100 in memory, so a split is too much for one task to group.
+PARTS_PER_SPLIT = 4
+
+
+def parts_to_group(scan: DataFrame) -> int:
+    """In how many parts to group a table's rows, so that the table grows in parts and not in rows per part."""
+    return PARTS_PER_SPLIT * scan.rdd.getNumPartitions()
+
+
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     # arrival_seq tells deliveries apart, so a hot batch still spreads.
     return spread(read_table(spark, folder, "deliveries", schemas.DELIVERIES), ["batch_id", "arrival_seq"])

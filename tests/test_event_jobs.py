@@ -8,9 +8,9 @@ import random
 
 import pytest
 
-from clickstats.operators import attribution
+from clickstats.operators import attribution, reports
 from clickstats.schemas import EXPORT_LINES, USER_EVENTS
-from clickstats.sources import event_table, exports
+from clickstats.sources import event_table, exports, tables
 
 
 def rows(df):
@@ -126,3 +126,19 @@ def test_load_that_was_not_finished_does_not_count(spark, scratch_dir):
     stray = event_table.read_events(spark, scratch_dir)
     stray.write.partitionBy("event_day").parquet(os.path.join(scratch_dir, "events", "load=t9-unfinished"))
     assert rows(event_table.read_events(spark, scratch_dir)) == before
+
+
+def test_a_larger_event_table_is_grouped_in_more_parts(spark, scratch_dir):
+    events = spark.createDataFrame(made_up_events(), USER_EVENTS)
+    parts = []
+    for files in (1, 6):
+        events.repartition(files).write.parquet(f"{scratch_dir}/{files}/user_events.parquet")
+        parts.append(tables.parts_to_group(tables.read_user_events(spark, f"{scratch_dir}/{files}")))
+    assert parts[0] < parts[1]
+
+
+def test_defects_do_not_depend_on_the_number_of_parts(spark):
+    events = spark.createDataFrame(made_up_events(), USER_EVENTS)
+    dealt = reports.user_event_defects(events, 23)
+    assert ", 23), REPARTITION_BY_NUM" in dealt._jdf.queryExecution().toString()
+    assert rows(dealt) == rows(reports.user_event_defects(events))
