@@ -59,9 +59,17 @@ def _usable() -> Column:
     return F.col("teaser_id").isNotNull() & F.col("event_type").isNotNull() & F.col("event_ts").isNotNull()
 
 
-def distinct_events(repaired: DataFrame) -> DataFrame:
-    """One row per usable event with the number of rows it stands for."""
-    return repaired.filter(_usable()).groupBy(*EVENT_KEY).agg(F.count("*").alias("copies"))
+def distinct_events(repaired: DataFrame, parts: int | None = None) -> DataFrame:
+    """One row per usable event with the number of rows it stands for.
+
+    ``parts`` is the number of parts to group in (default: Spark's). Few events
+    repeat, so with it they are dealt out before they are counted, and no task
+    holds more than one part.
+    """
+    usable = repaired.filter(_usable()).select(*EVENT_KEY)
+    if parts is not None:
+        usable = usable.repartition(parts, *EVENT_KEY)
+    return usable.groupBy(*EVENT_KEY).agg(F.count("*").alias("copies"))
 
 
 def unusable_events(repaired: DataFrame) -> DataFrame:

@@ -494,7 +494,8 @@ def clean_events(spark: SparkSession, folder: str) -> DataFrame:
     repaired = cleaning.repaired_events(_events(spark, folder))
     location = work_location(spark, "clean_events")
     cleaning.unusable_events(repaired).write.parquet(f"{location}/quarantine")
-    cleaning.distinct_events(repaired).write.parquet(f"{location}/events")
+    parts = tables.parts_to_group(tables.read_user_events(spark, folder))
+    cleaning.distinct_events(repaired, parts).write.parquet(f"{location}/events")
     return spark.read.parquet(f"{location}/events")
 
 

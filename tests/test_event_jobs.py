@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from clickstats.operators import attribution, reports
+from clickstats.operators import attribution, cleaning, reports
 from clickstats.schemas import EXPORT_LINES, USER_EVENTS
 from clickstats.sources import event_table, exports, tables
 
@@ -142,3 +142,10 @@ def test_defects_do_not_depend_on_the_number_of_parts(spark):
     dealt = reports.user_event_defects(events, 23)
     assert ", 23), REPARTITION_BY_NUM" in dealt._jdf.queryExecution().toString()
     assert rows(dealt) == rows(reports.user_event_defects(events))
+
+
+def test_distinct_events_are_grouped_in_the_given_parts(spark):
+    repaired = cleaning.repaired_events(spark.createDataFrame(made_up_events(), USER_EVENTS))
+    dealt = cleaning.distinct_events(repaired, 23)
+    assert dealt.rdd.getNumPartitions() == 23
+    assert rows(dealt) == rows(cleaning.distinct_events(repaired))
