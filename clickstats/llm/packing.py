@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import bisect
 import functools
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -45,9 +46,11 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
+        # By ascending hash: whether a word was met again, and where its ids are. The ids are in order of arrival.
         self.known = np.zeros(0, np.uint64)
         self.again = np.zeros(0, bool)
-        self.starts = np.zeros(1, np.int64)
+        self.starts = np.zeros(0, np.int64)
+        self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _forget(self) -> None:
@@ -55,25 +58,30 @@ class WordTokenizer:
         kept = np.flatnonzero(self.again)
         if 2 * len(kept) > self.most_words:
             kept = kept[:0]
-        self.ids, self.starts = gather(self.ids, self.starts[kept], np.diff(self.starts)[kept])
+        self.lengths = self.lengths[kept]
+        self.ids, offsets = gather(self.ids, self.starts[kept], self.lengths)
+        self.starts = offsets[:-1]
         self.known = self.known[kept]
         self.again = np.zeros(len(kept), bool)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        """Add words, given by ascending hash, to the table sorted by hash."""
-        ids = []
-        for at in range(0, len(words), 10_000):
+    def _learn(self, hashes: np.ndarray, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Add the words at these places of ``raw``, given by ascending hash."""
+        ids, lengths = [self.ids], []
+        for at in range(0, len(hashes), 1000):
             # What the tokenizer returns for a word is far larger than its ids.
-            encoded = self.tokenizer.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False)
-            ids += [x.ids for x in encoded]
-        lengths = np.concatenate([np.diff(self.starts), [len(x) for x in ids]]).astype(np.int64)
-        starts = np.concatenate([self.starts[:-1], len(self.ids) + np.cumsum([0, *map(len, ids)])[:-1]])
-        flat = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32)])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.again = np.concatenate([self.again, np.zeros(len(hashes), bool)])[order]
-        self.ids, self.starts = gather(flat, starts[order], lengths[order])
+            spans = zip(starts[at : at + 1000].tolist(), ends[at : at + 1000].tolist())
+            words = [raw[a:b].tobytes().decode() for a, b in spans]
+            encoded = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
+            lengths.append(np.fromiter(map(len, encoded), np.int64))
+        added = np.concatenate(lengths)
+        first = len(self.ids) + np.cumsum(added) - added
+        self.ids = np.concatenate(ids)
+        places = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, places, hashes)
+        self.again = np.insert(self.again, places, False)
+        self.starts = np.insert(self.starts, places, first)
+        self.lengths = np.insert(self.lengths, places, added)
 
     def encode(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text closed by ``END_ID``, and the offset of each text's first id."""
@@ -88,11 +96,9 @@ class WordTokenizer:
         new[inside] = self.known[places[inside]] != distinct[inside]
         self.again[places[~new]] = True
         if new.any():
-            spans = zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())
-            self._learn(distinct[new], [raw[a:b].tobytes().decode() for a, b in spans])
+            self._learn(distinct[new], raw, starts[sample[new]], ends[sample[new]])
         rows = np.searchsorted(self.known, distinct)[inverse]
-        lengths = np.diff(self.starts)[rows]
-        ids, word_starts = gather(self.ids, self.starts[:-1][rows], lengths)
+        ids, word_starts = gather(self.ids, self.starts[rows], self.lengths[rows])
         closes = word_starts[first[1:]]
         ids = np.insert(ids, closes, END_ID)
         return ids, np.concatenate([[0], closes + np.arange(1, len(offsets))])
@@ -101,6 +107,8 @@ class WordTokenizer:
 @functools.lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per Python worker, so that later tasks find the words of earlier ones."""
+    # A task has one core. Threads for the others would each keep memory of their own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -286,6 +287,21 @@ def test_tokenizer_forgets_rare_words(rows):
     assert len(small.known) < len(large.known)
 
 
+def test_tokenizer_learns_a_word_without_many_copies_of_its_table():
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+    def encode(text):
+        tokenizer.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+
+    encode(" ".join(f"word{n:06}" for n in range(50_000)))
+    tracemalloc.start()
+    encode("another")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    table = sum(a.nbytes for a in (tokenizer.known, tokenizer.again, tokenizer.starts, tokenizer.ids))
+    assert peak < 2 * table
+
+
 def test_licenses(spark, nothing):
     texts = [(0, "Licensed under the Apache License, Version 2.0", "", 0), (1, None, "", 0), (2, "no CC-BY-ish, but cc by", "", 0)]
     found = {r.id: r for r in licenses.license_scan(spark.createDataFrame(texts, SCHEMA)).collect()}
